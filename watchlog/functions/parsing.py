@@ -13,13 +13,13 @@ from ..schema import LOCAL_OFFSET_MINUTES
 
 # A plain decimal number: optional sign, digits with optional fraction (or a
 # fraction alone), optional exponent, nothing around it.
-USAGE_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+USAGE_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Event time text: date, 'T' or one space, time, optional fraction of 1-9
 # digits, optional 'Z' or +HH:MM / -HH:MM offset.
 EVENT_TIME_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-    r"(\.[0-9]{1,9})?(Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?$"
+    r"(\.[0-9]{1,9})?(Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?\z"
 )
 
 
@@ -46,20 +46,17 @@ def parse_event_time(ts: Column | str) -> Column:
     must be real (no month 13, no hour 24).
     """
     t = _col(ts)
+    # Once the strict pattern matched, every part sits at a fixed place: date in
+    # characters 1-10, time in 12-19, then an optional fraction and suffix.
     matched = t.rlike(EVENT_TIME_PATTERN)
-    date_part = F.regexp_extract(t, EVENT_TIME_PATTERN, 1)
-    time_part = F.regexp_extract(t, EVENT_TIME_PATTERN, 2)
-    fraction = F.regexp_extract(t, EVENT_TIME_PATTERN, 3)
-    suffix = F.regexp_extract(t, EVENT_TIME_PATTERN, 4)
-    base = F.concat_ws(" ", date_part, time_part).try_cast("timestamp_ntz")
-    micros = F.when(
-        fraction != "",
-        F.rpad(F.substring(fraction, 2, 6), 6, "0").cast("int"),
-    ).otherwise(F.lit(0))
+    base = F.concat(F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 8)).try_cast("timestamp_ntz")
+    fraction = F.when(F.substring(t, 20, 1) == ".", F.regexp_extract(t, r"^.{19}\.([0-9]{1,6})", 1))
+    micros = F.coalesce(F.rpad(fraction, 6, "0").cast("int"), F.lit(0))
+    sign = F.substring(t, -6, 1)
     offset_minutes = F.when(
-        suffix.rlike("^[+-]"),
-        (F.substring(suffix, 2, 2).cast("int") * 60 + F.substring(suffix, 5, 2).cast("int"))
-        * F.when(F.substring(suffix, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)),
+        sign.isin("+", "-"),
+        (F.substring(t, -5, 2).cast("int") * 60 + F.substring(t, -2, 2).cast("int"))
+        * F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1)),
     ).otherwise(F.lit(0))
     utc = F.timestamp_add("MINUTE", -offset_minutes, F.timestamp_add("MICROSECOND", micros, base))
     return F.when(matched, utc)

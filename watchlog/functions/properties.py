@@ -21,6 +21,8 @@ All other rows pass null to that UDF, so its cost follows the odd rows only.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,19 +36,41 @@ _CONSTANT = r"True|False|None"
 _NAME = r"[A-Za-z_][A-Za-z0-9_]*+"
 
 
-def _grammar(atom: str) -> tuple[str, str, str]:
-    """Regexes for a dict literal over ``atom``: whole bag, unclosed bag, one top-level pair."""
+def _parts(atom: str) -> tuple[str, str]:
+    """Regexes for one atom and for one value (an atom, or a flat list, tuple or dict of atoms)."""
     a = f"(?:{atom})"
     seq_tail = f"(?:,{_W}{a}{_W})*+(?:,{_W})?"
     lst = rf"\[{_W}(?:{a}{_W}{seq_tail})?\]"
     tup = rf"\({_W}(?:{a}{_W},{_W}(?:{a}{_W}{seq_tail})?)?\)"
     inner = rf"\{{{_W}(?:{a}{_W}:{_W}{a}{_W}(?:,{_W}{a}{_W}:{_W}{a}{_W})*+(?:,{_W})?)?\}}"
-    value = f"(?:{a}|{lst}|{tup}|{inner})"
+    return a, f"(?:{a}|{lst}|{tup}|{inner})"
+
+
+def _grammar(atom: str) -> tuple[str, str, str]:
+    """Regexes for a dict literal over ``atom``: whole bag, unclosed bag, one top-level pair."""
+    a, value = _parts(atom)
     body = rf"\{{{_W}(?:{a}{_W}:{_W}{value}{_W}(?:,{_W}{a}{_W}:{_W}{value}{_W})*+(?:,{_W})?)?"
-    return f"^{body}\\}}$", f"^{body}$", f"({a}){_W}:{_W}({value})"
+    return rf"^{body}\}}\z", rf"^{body}\z", f"({a}){_W}:{_W}({value})"
+
+
+def keyed_dict_pattern(key: str) -> str:
+    """A literal dict holding top-level ``key``; group 1 is the value of its last occurrence.
+
+    The pairs before it are matched greedily, so the first match found is the
+    last occurrence, and the pairs after it must have other keys.
+    """
+    a, value = _parts(LITERAL_ATOM)
+    k = rf"(?:'{re.escape(key)}'|\"{re.escape(key)}\")"
+    pair = rf"{a}{_W}:{_W}{value}"
+    other = rf"(?!{k}{_W}:){pair}"
+    return (
+        rf"^\{{{_W}(?:{pair}{_W},{_W})*{k}{_W}:{_W}({value}){_W}"
+        rf"(?:,{_W}{other}{_W})*+(?:,{_W})?\}}\z"
+    )
 
 
-LITERAL_DICT, _, LITERAL_PAIR = _grammar(f"{_STRING}|{_NUMBER}|{_CONSTANT}")
+LITERAL_ATOM = f"{_STRING}|{_NUMBER}|{_CONSTANT}"
+LITERAL_DICT, _, LITERAL_PAIR = _grammar(LITERAL_ATOM)
 NAMED_DICT, UNCLOSED_DICT, _ = _grammar(f"{_STRING}|{_NUMBER}|{_NAME}")
 # First character after spaces that cannot begin a dict literal.
 NOT_A_DICT = r"^[ \t]*+[^ \t\r\n\f\x0b({\\#]"
@@ -85,30 +109,37 @@ def literal_property_value(text: str | None, key: str = LANGUAGE_KEY) -> str | N
     return _literal_reader(key)(text)
 
 
+# Tags on the fallback's output: a value read in Python, or a None value.
+_READ = "\u0001"
+_NONE = "\u0002"
+
+
 def _fallback_udf(key: str):
     read = _literal_reader(key)
 
+    def tagged(b):
+        if b is None:
+            return None
+        v = read(b)
+        return _NONE if v is None else _READ + v
+
     @F.pandas_udf("string")
     def literal_property_fallback(bags: pd.Series) -> pd.Series:
-        return bags.map(lambda b: None if b is None else read(b))
+        return bags.map(tagged)
 
     return literal_property_fallback
 
 
-def _fast_path(bag: Column, key: str) -> Column:
-    keys = F.regexp_extract_all(bag, F.lit(LITERAL_PAIR), 1)
-    values = F.regexp_extract_all(bag, F.lit(LITERAL_PAIR), 2)
-    quoted = (f"'{key}'", f'"{key}"')
-    from_end = F.array_position(
-        F.reverse(F.transform(keys, lambda k: F.when(k.isin(*quoted), F.lit(1)).otherwise(F.lit(0)))), 1
-    )
-    found = F.element_at(values, F.size(values) - from_end.cast("int") + 1)
-    is_string = found.rlike("^['\"]")
-    unquoted = F.substring(found, F.lit(2), F.length(found) - 2)
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and apply ``body`` to it (a single-element ``transform``)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _decode_value(v: Column) -> Column:
+    """A captured value token: a string's text, null for ``None``, else ``''``."""
     return (
-        F.when(from_end == 0, F.lit(""))
-        .when(found == "None", F.lit(None).cast("string"))
-        .when(is_string, unquoted)
+        F.when(v == "None", F.lit(None).cast("string"))
+        .when(v.startswith("'") | v.startswith('"'), F.substring(v, F.lit(2), F.length(v) - 2))
         .otherwise(F.lit(""))
     )
 
@@ -123,21 +154,17 @@ def python_literal_property(bag: Column | str, key: str = LANGUAGE_KEY, fallback
     instead of being evaluated in Python.
     """
     b = F.col(bag) if isinstance(bag, str) else bag
-    jvm_decided = (
-        b.isNull()
-        | (b == "")
-        | b.rlike(LITERAL_DICT)
-        | b.rlike(NAMED_DICT)
-        | b.rlike(UNCLOSED_DICT)
-        | b.rlike(NOT_A_DICT)
-    )
-    fast = F.when(b.isNull() | (b == ""), F.lit("")).when(b.rlike(LITERAL_DICT), _fast_path(b, key)).otherwise(
-        F.lit("")
-    )
+    captured = F.regexp_extract(b, keyed_dict_pattern(key), 1)
+    fast = _let(captured, lambda v: F.when(v == "", F.lit("")).otherwise(_decode_value(v)))
     if not fallback:
         return fast
-    slow = _fallback_udf(key)(F.when(~jvm_decided, b))
-    return F.when(jvm_decided, fast).otherwise(slow)
+    decided = b.isNull() | (b == "") | b.rlike(NAMED_DICT) | b.rlike(UNCLOSED_DICT) | b.rlike(NOT_A_DICT)
+    slow = _fallback_udf(key)(F.when(~decided, b))
+    return (
+        F.when(slow.isNull(), fast)
+        .when(slow == _NONE, F.lit(None).cast("string"))
+        .otherwise(F.substring(slow, F.lit(2), F.length(slow) - 1))
+    )
 
 
 def extract_audio_language(bag: Column | str, fallback: bool = True) -> Column:

@@ -65,17 +65,19 @@ def clean_events(raw: DataFrame, keep: tuple[str, ...] = ("folder", "file_name",
     return drop_incomplete_events(type_events(raw, keep, language))
 
 
-QUARANTINE_REASON = (
-    F.when(F.col("userid").isNull(), F.lit("missing_user"))
-    .when(F.col("content_type").isNull(), F.lit("missing_content_type"))
-    .when(local_hour_of("ts").isNull(), F.lit("bad_time"))
-)
+def quarantine_reason():
+    """The first missing piece of a raw row, or null for a complete row."""
+    return (
+        F.when(F.col("userid").isNull(), F.lit("missing_user"))
+        .when(F.col("content_type").isNull(), F.lit("missing_content_type"))
+        .when(local_hour_of("ts").isNull(), F.lit("bad_time"))
+    )
 
 
 def quarantine_events(raw: DataFrame, keep: tuple[str, ...] = ("folder", "file_name", "line_no")) -> DataFrame:
     """Rows the completeness filter drops, with the first reason that applies and the raw fields."""
     return (
-        raw.withColumn("reason", QUARANTINE_REASON)
+        raw.withColumn("reason", quarantine_reason())
         .where(F.col("reason").isNotNull())
         .select(*keep, "reason", "userid", "content_type", "ts")
     )

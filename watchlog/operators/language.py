@@ -78,8 +78,9 @@ def window_peak_usage(events: DataFrame, keys: Sequence[str] = PAIR_KEY) -> Data
     shuffle, so a hot pair costs one row per map task.
     """
     maxima = events.groupBy(*keys).agg(F.max("mou").alias("max_mou_in_group"))
-    cond = [events[k].eqNullSafe(maxima[k]) for k in keys]
-    return events.join(maxima, cond, "left").select(*[events[c] for c in events.columns], maxima["max_mou_in_group"])
+    maxima = maxima.select(*[F.col(k).alias(f"group_{k}") for k in keys], "max_mou_in_group")
+    cond = [F.col(k).eqNullSafe(F.col(f"group_{k}")) for k in keys]
+    return events.join(maxima, cond, "left").select(*events.columns, "max_mou_in_group")
 
 
 def filter_peak_usage_rows(with_max: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ LOCAL_OFFSET_MINUTES = 330
 LANGUAGE_KEY = "selectedAudioLanguage"
 
 # Day folders are "temp_<YYYYMMDD>_00001"; other slots are not regular deliveries.
-DAY_FOLDER_PATTERN = r"^temp_([0-9]{8})_00001$"
+DAY_FOLDER_PATTERN = r"^temp_([0-9]{8})_00001\z"
 # Regular event files are "events_*.csv".
 FILE_NAME_PREFIX = "events_"
 FILE_NAME_SUFFIX = ".csv"

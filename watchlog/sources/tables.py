@@ -31,6 +31,20 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session has cores over all cores.
+
+    Typing an event (number and time patterns, the property-bag grammar) is
+    CPU work per row.  A table stored as a few large row groups scans as a few
+    tasks; a round-robin repartition then lets every core type rows.  A scan
+    that already has enough splits, as at cluster scale, is returned as is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def load_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivered-file listing, failing like a daily job on a missing or empty root."""
     try:
@@ -46,6 +60,6 @@ def load_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_read_set(spark: SparkSession, tables_dir: str, start: dt.date, end: dt.date, period=None) -> DataFrame:
     """``playback_events`` rows of the files read for the range."""
-    events = load_table(spark, tables_dir, EVENTS_TABLE)
+    events = spread_partitions(load_table(spark, tables_dir, EVENTS_TABLE))
     files = load_listing(spark, tables_dir).select("folder", "file_name")
     return read_set(events, files, start, end, period)
