@@ -74,10 +74,20 @@ def quarantine_reason():
     )
 
 
-def quarantine_events(raw: DataFrame, keep: tuple[str, ...] = ("folder", "file_name", "line_no")) -> DataFrame:
-    """Rows the completeness filter drops, with the first reason that applies and the raw fields."""
+def quarantine_events(
+    raw: DataFrame, keep: tuple[str, ...] = ("folder", "file_name", "line_no"), rejected_flag: str | None = None
+) -> DataFrame:
+    """Rows the completeness filter drops, with the first reason that applies and the raw fields.
+
+    With ``rejected_flag``, rows of files whose flag is false (set aside for an
+    unexpected header) are quarantined too: with the reason their fields give
+    by position, or ``bad_header`` when those fields are complete.
+    """
+    reason = quarantine_reason()
+    if rejected_flag is not None:
+        reason = F.when(~F.col(rejected_flag), F.coalesce(reason, F.lit("bad_header"))).otherwise(reason)
     return (
-        raw.withColumn("reason", quarantine_reason())
+        raw.withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
         .select(*keep, "reason", "userid", "content_type", "ts")
     )

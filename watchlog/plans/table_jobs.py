@@ -18,7 +18,7 @@ from ..functions.arithmetic import column_divide, double_op, long_add, long_mult
 from ..functions.parsing import local_hour_of, parse_event_time, parse_usage, shift_to_local_time
 from ..functions.properties import extract_audio_language, python_literal_property
 from ..operators import aggregates, audits, language
-from ..operators.clean import clean_events, filter_content_type, quarantine_events, type_events
+from ..operators.clean import clean_events, filter_content_type, quarantine_events
 from ..schema import check_content_type
 from ..sources.lines import parse_event_lines
 from ..sources.selection import day_folder_date, matches_file_pattern, select_event_files, week_start
@@ -30,6 +30,9 @@ from ..sources.tables import (
     load_read_set,
     load_table,
 )
+from ..session import fresh_work_dir
+from ..streaming.jobs import merge_day_folders
+from ..streaming.store import PlaybackStore
 from . import profile, summaries
 from .enriched import enriched_events
 
@@ -348,3 +351,23 @@ def column_divide_job(spark, tables_dir) -> DataFrame:
     return _operands(spark, tables_dir).select(
         "pair_id", column_divide("a", "b").alias("int_quotient"), column_divide("x", "y").alias("real_quotient")
     )
+
+
+# --- stored tables merged one day folder at a time -----------------------------
+
+
+def merged_store(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END, keep_events=True) -> PlaybackStore:
+    """A new store with every day folder of the range merged in date order."""
+    path = fresh_work_dir(spark, "playback-store")
+    store = PlaybackStore(spark, path, start, end, keep_events=keep_events, keep_quarantine=False)
+    listing = load_listing(spark, tables_dir).select("folder", "file_name")
+    merge_day_folders(store, _events(spark, tables_dir), listing, start, end)
+    return store
+
+
+def incremental_profile_upsert_job(spark, tables_dir) -> DataFrame:
+    return merged_store(spark, tables_dir, keep_events=False).profile()
+
+
+def incremental_enriched_events_upsert_job(spark, tables_dir) -> DataFrame:
+    return merged_store(spark, tables_dir).enriched_events()
