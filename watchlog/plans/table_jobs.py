@@ -129,6 +129,12 @@ def scan_tsv_job(spark, tables_dir) -> DataFrame:
     return rows
 
 
+def rejected_line_files_job(spark, tables_dir) -> DataFrame:
+    """Raw-line files skipped for a header other than the expected seventeen names."""
+    _, rejected = parse_event_lines(load_table(spark, tables_dir, LINES_TABLE))
+    return rejected
+
+
 def union_event_batches_job(spark, tables_dir) -> DataFrame:
     events = _events(spark, tables_dir).withColumn("origin", F.lit("events"))
     lines, _ = parse_event_lines(load_table(spark, tables_dir, LINES_TABLE))
