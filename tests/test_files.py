@@ -185,3 +185,27 @@ def test_parse_event_lines_odd_rows(spark):
     bad = spark.createDataFrame([("f", "m", 1, EXPECTED_HEADER.upper()), ("f", "m", 2, "u1")], "folder string, file_name string, line_no long, line string")
     rows, rejected = parse_event_lines(bad)
     assert rows.count() == 0 and rejected.count() == 1
+
+
+def test_union_keeps_both_sources_whole(spark, data_dir):
+    from watchlog.plans import table_jobs
+
+    d = f"{data_dir}/sf0.01"
+    union = table_jobs.union_event_batches_job(spark, d)
+    events = spark.read.parquet(f"{d}/playback_events.parquet").count()
+    lines = table_jobs.scan_tsv_job(spark, d).count()
+    counts = {r["origin"]: r["count"] for r in union.groupBy("origin").count().collect()}
+    assert counts == {"events": events, "lines": lines}
+    assert union.select("folder", "file_name", "line_no").distinct().count() == events + lines
+
+
+def test_validated_events_split_the_read_set(spark, data_dir, tmp_path):
+    from watchlog.plans import table_jobs
+
+    d = f"{data_dir}/odd"
+    clean_path, quarantine_path = table_jobs.write_validated_events(spark, d, str(tmp_path / "out"))
+    clean = spark.read.parquet(clean_path).select("folder", "file_name", "line_no")
+    quarantined = spark.read.parquet(quarantine_path).select("folder", "file_name", "line_no")
+    read_set = table_jobs.load_read_set(spark, d, table_jobs.DEFAULT_START, table_jobs.DEFAULT_END)
+    assert clean.count() + quarantined.count() == read_set.count()
+    assert clean.join(quarantined, ["folder", "file_name", "line_no"]).count() == 0

@@ -128,7 +128,7 @@ def test_other_key_and_law_with_language_key(spark):
 
 
 def test_bag_grammar_matches_literal_reader_on_delivered_bags(spark, data_dir):
-    """Every distinct bag of the odd table set, read on the JVM, equals Python's literal reader."""
+    """Every distinct delivered bag, read on the JVM alone, equals Python's literal reader."""
     events = spark.read.parquet(f"{data_dir}/sf0.01/playback_events.parquet").select("additionalproperties").distinct()
     got = events.select("additionalproperties", extract_audio_language("additionalproperties", fallback=False).alias("v"))
     for bag, value in got.collect():
@@ -150,3 +150,44 @@ def test_divide_true_division_and_zero(spark):
         zero = spark.createDataFrame([(None, float(divisor))], "a double, b double")
         with pytest.raises(PySparkException, match="Cannot divide by zero"):
             zero.select(column_divide("a", "b")).collect()
+
+
+def _bag_strategy():
+    from hypothesis import strategies as st
+
+    text = st.text(alphabet=st.sampled_from(list("abcXYZ _-.:'\"\\é हि{}[](),")), max_size=8)
+    scalar = st.one_of(text, st.integers(-1000, 1000), st.floats(allow_nan=False, allow_infinity=False, width=32),
+                       st.booleans(), st.none())
+    value = st.one_of(scalar, st.lists(scalar, max_size=3), st.tuples(scalar, scalar),
+                      st.dictionaries(text, scalar, max_size=2))
+    keys = st.one_of(st.just("selectedAudioLanguage"), st.just("SelectedAudioLanguage"), text)
+    pairs = st.lists(st.tuples(keys, value), max_size=5)
+
+    def render(items, quote_style, trailing, json_words, cut):
+        parts = []
+        for k, v in items:
+            rk = repr(k) if quote_style == 0 else '"' + k.replace("\\", "\\\\").replace('"', '\\"') + '"'
+            rv = repr(v)
+            if json_words:
+                rv = rv.replace("True", "true").replace("None", "null")
+            parts.append(f"{rk}: {rv}")
+        body = "{" + ", ".join(parts) + ("," if trailing and parts else "") + "}"
+        return body[: len(body) - cut] if cut else body
+
+    return st.builds(render, pairs, st.integers(0, 1), st.booleans(), st.booleans(), st.integers(0, 3))
+
+
+def test_bag_reader_equals_literal_reader_on_generated_bags(spark):
+    """Generated bags (random keys, values, quoting, JSON words, truncation) read the same on the JVM and in Python."""
+    from hypothesis import HealthCheck, given, settings
+
+    samples = []
+
+    @settings(max_examples=400, suppress_health_check=list(HealthCheck), deadline=None)
+    @given(_bag_strategy())
+    def collect(bag):
+        samples.append(bag)
+
+    collect()
+    got = one_column(spark, samples, extract_audio_language)
+    assert got == [literal_property_value(b) for b in samples]

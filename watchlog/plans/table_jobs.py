@@ -170,6 +170,17 @@ def event_quarantine_job(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END
     return quarantine_events(load_read_set(spark, tables_dir, start, end))
 
 
+def write_validated_events(spark, tables_dir, out_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> tuple[str, str]:
+    """Write the read set's clean events and its quarantined rows as two Parquet outputs.
+
+    Returns the two paths.  Every row of the read set lands in exactly one of them.
+    """
+    clean_path, quarantine_path = f"{out_dir.rstrip('/')}/clean", f"{out_dir.rstrip('/')}/quarantine"
+    drop_incomplete_events_job(spark, tables_dir, start, end).write.mode("overwrite").parquet(clean_path)
+    event_quarantine_job(spark, tables_dir, start, end).write.mode("overwrite").parquet(quarantine_path)
+    return clean_path, quarantine_path
+
+
 def filter_content_type_job(spark, tables_dir, content_type: str = "tvepisode") -> DataFrame:
     check_content_type(content_type)
     clean = clean_read_set(spark, tables_dir, language_=False)
