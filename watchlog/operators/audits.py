@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import local_hour_of, parse_event_time, parse_usage
@@ -85,17 +85,19 @@ def late_events_by_folder(clean: DataFrame) -> DataFrame:
 def peak_language_ties(clean: DataFrame) -> DataFrame:
     """Pairs whose largest usage is shared by events of two or more distinct own languages.
 
-    Events are first reduced to one row per (pair, usage, language) with its
-    count and earliest arrival; the pair maximum and the tie check run on
-    those few rows, so a hot pair never sits whole in one task.
+    Events are first reduced (partially aggregated) to one row per (pair,
+    usage, language) with its count and earliest arrival.  A pair then has at
+    most one row per distinct usage value and language, however many plays it
+    holds, so the pair maximum is a window over those few rows; the tie check
+    groups the rows at the maximum without another shuffle.
     """
-    ev = clean.where(F.col("content_id").isNotNull())
+    ev = clean.where(F.col("content_id").isNotNull() & F.col("mou").isNotNull())
     reduced = ev.groupBy("user_id", "content_id", "mou", "selectedAudioLanguage").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.struct("folder", "file_name", "line_no")).alias("first"),
     )
-    best = reduced.where(F.col("mou").isNotNull()).groupBy("user_id", "content_id").agg(F.max("mou").alias("max_mou"))
-    at_max = reduced.join(best, ["user_id", "content_id"]).where(F.col("mou") == F.col("max_mou"))
+    pair_max = F.max("mou").over(Window.partitionBy("user_id", "content_id"))
+    at_max = reduced.withColumn("max_mou", pair_max).where(F.col("mou") == F.col("max_mou"))
     return (
         at_max.groupBy("user_id", "content_id", "max_mou")
         .agg(
