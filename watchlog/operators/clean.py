@@ -28,6 +28,21 @@ TYPED_COLUMNS = (
 )
 
 
+def add_stream_weight(df: DataFrame) -> DataFrame:
+    """Add the play weight ``streams = 1.0`` to every row; summing it counts plays."""
+    return df.withColumn("streams", F.lit(1.0))
+
+
+def rename_event_columns(df: DataFrame) -> DataFrame:
+    """The job's names for raw fields: ``userid`` becomes ``user_id`` and ``value`` becomes ``mou``."""
+    return df.withColumnsRenamed({"userid": "user_id", "value": "mou"})
+
+
+def project_columns(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Narrow rows to the given columns, in that order."""
+    return df.select(*columns)
+
+
 def type_events(raw: DataFrame, keep: tuple[str, ...] = ("folder", "file_name", "line_no"), language: bool = True) -> DataFrame:
     """Typed events: ``keep`` columns, then user, title, type, usage, weight, hour and own language."""
     cols = [F.col(c) for c in keep]

@@ -449,3 +449,10 @@ EXTRACT_PYTHON_LITERAL_PROPERTY_SQL = (
 COLUMN_ADD_SQL = "SELECT pair_id, a + b AS int_sum, x + y AS real_sum FROM operand_pairs"
 COLUMN_SUBTRACT_SQL = "SELECT pair_id, a - b AS int_difference, x - y AS real_difference FROM operand_pairs"
 COLUMN_MULTIPLY_SQL = "SELECT pair_id, a * b AS int_product, x * y AS real_product FROM operand_pairs"
+
+ADD_STREAM_WEIGHT_SQL = _CLEAN + "\nSELECT folder, file_name, line_no, CAST(1.0 AS DOUBLE) AS streams FROM read_rows"
+RENAME_COLUMNS_SQL = _CLEAN + "\nSELECT folder, file_name, line_no, userid AS user_id, value AS mou FROM read_rows"
+PROJECT_COLUMNS_SQL = (
+    _CLEAN
+    + "\nSELECT folder, file_name, line_no, user_id, content_id, mou, streams, hour_segment, selectedAudioLanguage FROM clean"
+)

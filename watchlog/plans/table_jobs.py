@@ -18,7 +18,14 @@ from ..functions.arithmetic import column_divide, double_op, long_add, long_mult
 from ..functions.parsing import local_hour_of, parse_event_time, parse_usage, shift_to_local_time
 from ..functions.properties import extract_audio_language, python_literal_property
 from ..operators import aggregates, audits, language
-from ..operators.clean import clean_events, filter_content_type, quarantine_events
+from ..operators.clean import (
+    add_stream_weight,
+    clean_events,
+    filter_content_type,
+    project_columns,
+    quarantine_events,
+    rename_event_columns,
+)
 from ..schema import check_content_type
 from ..sources.lines import parse_event_lines
 from ..sources.selection import day_folder_date, matches_file_pattern, select_event_files, week_start
@@ -180,6 +187,24 @@ def drop_incomplete_events_job(spark, tables_dir, start=DEFAULT_START, end=DEFAU
     return clean_read_set(spark, tables_dir, start, end).select(*_CLEAN_COLUMNS)
 
 
+def add_stream_weight_job(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Every row of the read set with its play weight ``streams = 1.0``."""
+    rows = load_read_set(spark, tables_dir, start, end).select("folder", "file_name", "line_no")
+    return add_stream_weight(rows)
+
+
+def rename_columns_job(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The read set's rows under the job's names (``user_id``, and ``mou`` still as text)."""
+    rows = load_read_set(spark, tables_dir, start, end).select("folder", "file_name", "line_no", "userid", "value")
+    return rename_event_columns(rows)
+
+
+def project_columns_job(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Clean events narrowed to the six columns a profile is built from, with their source line."""
+    cols = ("folder", "file_name", "line_no", "user_id", "content_id", "mou", "streams", "hour_segment", "selectedAudioLanguage")
+    return project_columns(clean_read_set(spark, tables_dir, start, end), cols)
+
+
 def event_quarantine_job(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Rows of the read set that are not clean events, with the first reason that applies."""
     return quarantine_events(load_read_set(spark, tables_dir, start, end))
