@@ -456,3 +456,36 @@ PROJECT_COLUMNS_SQL = (
     _CLEAN
     + "\nSELECT folder, file_name, line_no, user_id, content_id, mou, streams, hour_segment, selectedAudioLanguage FROM clean"
 )
+
+REJECTED_EVENT_FILES_SQL = (
+    "WITH "
+    + selection_cte(DEFAULT_START, DEFAULT_END)
+    + """,
+bad AS (
+  SELECT f.folder, f.file_name, f.header,
+         CASE WHEN f.header IS NULL THEN 'missing'
+              WHEN list_sort(string_split(f.header, chr(9))) = list_sort(string_split({expected}, '|')) THEN 'reordered'
+              ELSE 'names_differ' END AS problem
+  FROM event_files f JOIN read_files r ON f.folder = r.folder AND f.file_name = r.file_name
+  WHERE f.header IS DISTINCT FROM replace({expected}, '|', chr(9))
+)
+SELECT b.folder, b.file_name, b.header, b.problem, count(e.line_no) AS lines
+FROM bad b LEFT JOIN playback_events e ON b.folder = e.folder AND b.file_name = e.file_name
+GROUP BY b.folder, b.file_name, b.header, b.problem""".replace("{expected}", _lit(EXPECTED_HEADER.replace(chr(9), "|")))
+)
+
+_WEEK = f"({_date(DEFAULT_START)} + CAST(floor(date_diff('day', {_date(DEFAULT_START)}, folder_date) / 7) * 7 AS INTEGER))"
+
+WEEKLY_TITLE_TREND_SQL = (
+    "WITH "
+    + clean_cte(DEFAULT_START, DEFAULT_END, period=_WEEK)
+    + """,
+weekly AS (
+  SELECT content_id, period AS week_start, count(DISTINCT user_id) AS viewers, count(*) AS plays,
+         coalesce(sum(mou), 0.0) AS total_mou
+  FROM clean WHERE content_id IS NOT NULL GROUP BY content_id, period
+)
+SELECT content_id, week_start, viewers, plays, total_mou,
+       plays - lag(plays) OVER (PARTITION BY content_id ORDER BY week_start) AS plays_change
+FROM weekly"""
+)

@@ -98,3 +98,18 @@ def language_override_events(clean: DataFrame) -> DataFrame:
     return joined.where(~F.col("own_language").eqNullSafe(F.col("pair_language"))).select(
         "folder", "file_name", "line_no", "user_id", "content_id", "own_language", "pair_language"
     )
+
+
+def weekly_title_trend(clean: DataFrame) -> DataFrame:
+    """Per title and 7-day block: viewers, plays, usage, and the change in plays against the title's previous block.
+
+    ``clean`` carries the block start as ``period``.  The change is a window
+    over the already aggregated rows of a title, at most one per block.
+    """
+    weekly = (
+        clean.where(F.col("content_id").isNotNull())
+        .groupBy("content_id", F.col("period").alias("week_start"))
+        .agg(F.count_distinct("user_id").alias("viewers"), _plays(), total_usage().alias("total_mou"))
+    )
+    previous = F.lag("plays").over(Window.partitionBy("content_id").orderBy("week_start"))
+    return weekly.withColumn("plays_change", F.col("plays") - previous)

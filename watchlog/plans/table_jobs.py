@@ -145,6 +145,22 @@ def scan_tsv_job(spark, tables_dir) -> DataFrame:
     return rows
 
 
+def rejected_event_files_job(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Files of the range's read set whose header is not the expected one, with their row counts.
+
+    These are the files a path-based run skips and reports; the row count says
+    how much of the delivery is at stake.
+    """
+    files = load_listing(spark, tables_dir)
+    read = select_event_files(files.select("folder", "file_name"), start, end).where("read").select("folder", "file_name")
+    bad = audits.validate_file_headers(files.join(read, ["folder", "file_name"], "left_semi"))
+    counts = _events(spark, tables_dir).join(bad.select("folder", "file_name"), ["folder", "file_name"], "left_semi") \
+        .groupBy("folder", "file_name").agg(F.count(F.lit(1)).alias("lines"))
+    return bad.join(counts, ["folder", "file_name"], "left").select(
+        "folder", "file_name", "header", "problem", F.coalesce(F.col("lines"), F.lit(0).cast("long")).alias("lines")
+    )
+
+
 def rejected_line_files_job(spark, tables_dir) -> DataFrame:
     """Raw-line files skipped for a header other than the expected seventeen names."""
     _, rejected = parse_event_lines(load_table(spark, tables_dir, LINES_TABLE))
@@ -356,6 +372,12 @@ def daily_viewing_profile_job(spark, tables_dir, start=DEFAULT_START, end=DEFAUL
     return prof.withColumnRenamed("period", "folder_date")
 
 
+def weekly_title_trend_job(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Per title and 7-day block of day folders: viewers, plays, usage and the change in plays since the previous block."""
+    clean = clean_read_set(spark, tables_dir, start, end, period=week_start(F.col("folder_date"), start), language_=False)
+    return summaries.weekly_title_trend(clean)
+
+
 def weekly_viewing_profile_job(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Each 7-day block from ``start`` profiled on its own, all blocks in one job."""
     clean = clean_read_set(spark, tables_dir, start, end, period=week_start(F.col("folder_date"), start))

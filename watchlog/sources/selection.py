@@ -78,14 +78,23 @@ def read_files(files: DataFrame, start: dt.date, end: dt.date, period: Column |
     return select_event_files(files, start, end, period).where("read").select(*cols)
 
 
+def range_day_folders(start: dt.date, end: dt.date) -> list[str]:
+    """Names of the regular day folders of an inclusive range (none for a reversed range)."""
+    return [f"temp_{start + dt.timedelta(days=i):%Y%m%d}_00001" for i in range((end - start).days + 1)]
+
+
 def read_set(events: DataFrame, files: DataFrame, start: dt.date, end: dt.date, period: Column | None = None) -> DataFrame:
     """Rows of ``events`` whose file is read for the range, with its ``folder_date`` (and ``period``).
 
-    The file list is joined on ``(folder, file_name)``; it is one row per file,
-    so Spark's adaptive planner broadcasts it when its measured size is small
-    and shuffles otherwise.
+    Events are first limited to the range's day folders by name, a static
+    predicate that prunes partitions of a table stored by ``folder`` and is
+    pushed into the scan otherwise.  The file list is then joined on
+    ``(folder, file_name)``; it is one row per file, so Spark's adaptive
+    planner broadcasts it when its measured size is small and shuffles
+    otherwise.
     """
-    return events.join(read_files(files, start, end, period), ["folder", "file_name"], "inner")
+    in_folders = events.where(F.col("folder").isin(range_day_folders(start, end)))
+    return in_folders.join(read_files(files, start, end, period), ["folder", "file_name"], "inner")
 
 
 def week_start(folder_date: Column | str, first_day: dt.date) -> Column:
