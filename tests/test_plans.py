@@ -37,8 +37,15 @@ def test_no_python_without_fallback(spark, data_dir):
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir):
-    plan = plan_of(jobs.viewing_profile_job(spark, f"{data_dir}/sf0.01"))
-    assert "PushedFilters: [IsNotNull(userid), IsNotNull(content_type)" in plan
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    try:
+        spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+        plan = plan_of(jobs.viewing_profile_job(spark, f"{data_dir}/sf0.01"))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+    pushed = plan.split("PushedFilters: [")[1].split("], ReadSchema")[0]
+    assert "In(folder, [temp_20240301_00001" in pushed
+    assert "IsNotNull(userid)" in pushed and "IsNotNull(content_type)" in pushed
     assert "trackingid" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
