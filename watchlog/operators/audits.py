@@ -142,3 +142,15 @@ def folder_rows(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return events.select("folder", "file_name", "line_no", d.alias("folder_date")).where(
         F.col("folder_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     )
+
+
+def delivery_lateness(files: DataFrame) -> DataFrame:
+    """Per delivered file of a day folder: the UTC date it landed and how many days after its folder date.
+
+    ``days_late`` is null when the landing time is unknown; a file landing the
+    morning after its day is one day late, as regular deliveries are.
+    """
+    dated = files.select(
+        "folder", "file_name", day_folder_date("folder").alias("folder_date"), F.to_date("delivered_at").alias("delivered_on")
+    ).where(F.col("folder_date").isNotNull())
+    return dated.withColumn("days_late", F.datediff("delivered_on", "folder_date"))

@@ -489,3 +489,8 @@ SELECT content_id, week_start, viewers, plays, total_mou,
        plays - lag(plays) OVER (PARTITION BY content_id ORDER BY week_start) AS plays_change
 FROM weekly"""
 )
+
+DELIVERY_LATENESS_SQL = f"""
+SELECT folder, file_name, folder_date, delivered_on, date_diff('day', folder_date, delivered_on) AS days_late
+FROM (SELECT folder, file_name, {folder_date_sql('folder')} AS folder_date, CAST(delivered_at AS DATE) AS delivered_on FROM event_files)
+WHERE folder_date IS NOT NULL"""

@@ -187,6 +187,11 @@ def validate_file_headers_job(spark, tables_dir) -> DataFrame:
     return audits.validate_file_headers(load_listing(spark, tables_dir))
 
 
+def delivery_lateness_job(spark, tables_dir) -> DataFrame:
+    """Per day-folder file: the date it landed and how many days after its folder date."""
+    return audits.delivery_lateness(load_listing(spark, tables_dir))
+
+
 def redelivered_files_job(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """File names delivered into several folders, their folders and the copy that is read."""
     files = load_listing(spark, tables_dir).select("folder", "file_name")
