@@ -494,3 +494,52 @@ DELIVERY_LATENESS_SQL = f"""
 SELECT folder, file_name, folder_date, delivered_on, date_diff('day', folder_date, delivered_on) AS days_late
 FROM (SELECT folder, file_name, {folder_date_sql('folder')} AS folder_date, CAST(delivered_at AS DATE) AS delivered_on FROM event_files)
 WHERE folder_date IS NOT NULL"""
+
+
+def _tsv_fields_sql() -> str:
+    expected = _lit(EXPECTED_HEADER.replace(chr(9), "|"))
+    cols = ", ".join(
+        f"nullif(CASE WHEN len(tok) >= {i + 1} THEN "
+        f"CASE WHEN starts_with(tok[{i + 1}], '\"') AND length(tok[{i + 1}]) >= 2 AND ends_with(tok[{i + 1}], '\"') "
+        f"THEN replace(substr(tok[{i + 1}], 2, length(tok[{i + 1}]) - 2), '\"\"', '\"') ELSE tok[{i + 1}] END END, '') AS {name}"
+        for i, name in enumerate(EVENT_FIELDS)
+    )
+    return f"""
+WITH heads AS (
+  SELECT folder, file_name FROM event_lines
+  WHERE line_no = 1 AND regexp_replace(regexp_replace(line, '^' || chr(65279), ''), chr(13) || '$', '') = replace({expected}, '|', chr(9))
+),
+body AS (
+  SELECT l.folder, l.file_name, l.line_no, regexp_replace(l.line, chr(13) || '$', '') AS text
+  FROM event_lines l JOIN heads h ON l.folder = h.folder AND l.file_name = h.file_name
+  WHERE l.line_no > 1
+),
+split AS (
+  SELECT folder, file_name, line_no, regexp_extract_all(text, '("(?:[^"]|"")*"|[^\\t]*)(?:\\t|$)', 1) AS tok
+  FROM body WHERE text <> ''
+)
+SELECT folder, file_name, line_no, {cols} FROM split"""
+
+
+SCAN_TSV_SQL = _tsv_fields_sql()
+
+UNION_EVENT_BATCHES_SQL = (
+    "SELECT folder, file_name, line_no, 'events' AS origin, "
+    + ", ".join(EVENT_FIELDS)
+    + " FROM playback_events UNION ALL SELECT folder, file_name, line_no, 'lines' AS origin, "
+    + ", ".join(EVENT_FIELDS)
+    + " FROM ("
+    + SCAN_TSV_SQL
+    + ") AS parsed"
+)
+
+REJECTED_LINE_FILES_SQL = f"""
+SELECT folder, file_name, header FROM (
+  SELECT folder, file_name, regexp_replace(regexp_replace(line, '^' || chr(65279), ''), chr(13) || '$', '') AS header
+  FROM event_lines WHERE line_no = 1
+) WHERE header <> replace({_lit(EXPECTED_HEADER.replace(chr(9), "|"))}, '|', chr(9))"""
+
+SUPERSEDED_FILE_NAMES_SQL = f"""
+WITH dated AS (SELECT folder, file_name, {folder_date_sql('folder')} AS folder_date FROM event_files),
+latest AS (SELECT *, max(folder_date) OVER (PARTITION BY file_name) AS latest FROM dated WHERE folder_date IS NOT NULL)
+SELECT file_name, list_sort(list(folder)) AS skipped_folders FROM latest WHERE folder_date < latest GROUP BY file_name"""

@@ -125,7 +125,7 @@ def scan_latest_file_wins_job(spark, tables_dir) -> DataFrame:
     )
 
 
-def superseded_file_names(spark, tables_dir) -> DataFrame:
+def superseded_file_names_job(spark, tables_dir) -> DataFrame:
     """File names whose earlier day-folder copies are skipped, with the skipped folders."""
     files = load_listing(spark, tables_dir).select(
         "folder", "file_name", day_folder_date("folder").alias("folder_date")
