@@ -40,6 +40,9 @@ def make_project(tmp_path):
     write(root, "temp_20240301_00001", "events_redelivered.csv", [
         line("user3", "c003", "movie", "1", "2024-03-01T10:00:00", "{}"),
     ])
+    write(root, "temp_20240301_00001", "events_odd name%+1.csv", [
+        line("user8", "c008", "tvepisode", "2", "2024-03-01T10:00:00", "{}"),
+    ])
     write(root, "temp_20240302_00001", "events_redelivered.csv", [
         line("user3", "c003", "movie", "2", "2024-03-01T10:00:00", "{}"),
     ])
@@ -62,6 +65,7 @@ def test_read_event_root_chooses_numbers_and_rejects(spark, tmp_path):
         ("temp_20240301_00001", "events_a.csv", 1, "user1", None, "{'selectedAudioLanguage': 'English', 'otherProp': 'val'}"),
         ("temp_20240301_00001", "events_a.csv", 2, "user1", None, "{'selectedAudioLanguage': 'Hindi', 'otherProp': 'val'}"),
         ("temp_20240301_00001", "events_a.csv", 3, "user2", "Top\tPicks", '{"selectedAudioLanguage": "English"}'),
+        ("temp_20240301_00001", "events_odd name%+1.csv", 1, "user8", None, "{}"),
         ("temp_20240302_00001", "events_redelivered.csv", 1, "user3", None, "{}"),
     ]
     rejected = [(r["folder"], r["file_name"]) for r in read.rejected.collect()]
@@ -75,10 +79,11 @@ def test_jobs_from_root(spark, tmp_path):
         ("c001", "user1", "Hindi", 270.5, 2.0, 15),
         ("c002", "user2", "English", 100.0, 1.0, 17),
         ("c003", "user3", "", 2.0, 1.0, 15),
+        ("c008", "user8", "", 2.0, 1.0, 15),
     ]
     enriched = read_enriched_events_data(spark, root, start=START, end=END, content_type="movie").result
     langs = sorted((r["user_id"], r["line_no"], r["selectedAudioLanguage"]) for r in enriched.collect())
-    assert langs == [("user1", 1, "Hindi"), ("user1", 2, "Hindi"), ("user2", 3, "English"), ("user3", 1, "")]
+    assert langs == [("user1", 1, "Hindi"), ("user1", 2, "Hindi"), ("user2", 3, "English"), ("user3", 1, ""), ("user8", 1, "")]
 
 
 def test_root_errors(spark, tmp_path):
