@@ -53,9 +53,14 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, EVENTS_TABLE)
 
 
-def clean_read_set(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END, period=None, language_=True) -> DataFrame:
+def clean_read_set(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END, period=None, with_language=True) -> DataFrame:
+    """Clean events of the range's read set, keyed by source line, with ``folder_date`` (and ``period``).
+
+    ``with_language=False`` leaves out the own language, so jobs that do not
+    need it never read the property bags.
+    """
     keep = ("folder", "file_name", "line_no", "folder_date") + (("period",) if period is not None else ())
-    return clean_events(load_read_set(spark, tables_dir, start, end, period), keep=keep, language=language_)
+    return clean_events(load_read_set(spark, tables_dir, start, end, period), keep=keep, language=with_language)
 
 
 # --- typing of raw fields -------------------------------------------------
@@ -245,7 +250,7 @@ def write_validated_events(spark, tables_dir, out_dir: str, start=DEFAULT_START,
 def filter_content_type_job(spark, tables_dir, content_type: str = "tvepisode") -> DataFrame:
     """Clean events of exactly one content type (``all`` keeps every type)."""
     check_content_type(content_type)
-    clean = clean_read_set(spark, tables_dir, language_=False)
+    clean = clean_read_set(spark, tables_dir, with_language=False)
     return filter_content_type(clean, content_type).select("folder", "file_name", "line_no", "content_type")
 
 
@@ -274,7 +279,7 @@ def late_events_by_folder_job(spark, tables_dir, start=DEFAULT_START, end=DEFAUL
 
 def window_peak_usage_job(spark, tables_dir) -> DataFrame:
     """Every clean event with the largest usage of its user-title pair."""
-    clean = clean_read_set(spark, tables_dir, language_=False)
+    clean = clean_read_set(spark, tables_dir, with_language=False)
     return language.window_peak_usage(clean.select("folder", "file_name", "line_no", "user_id", "content_id", "mou"))
 
 
@@ -328,22 +333,22 @@ def user_peak_language_job(spark, tables_dir) -> DataFrame:
 
 def agg_total_usage_job(spark, tables_dir) -> DataFrame:
     """Per user-title pair, the sum of non-null usage (0.0 if none)."""
-    return aggregates.agg_total_usage(clean_read_set(spark, tables_dir, language_=False))
+    return aggregates.agg_total_usage(clean_read_set(spark, tables_dir, with_language=False))
 
 
 def agg_stream_count_job(spark, tables_dir) -> DataFrame:
     """Per user-title pair, the number of plays as a double."""
-    return aggregates.agg_stream_count(clean_read_set(spark, tables_dir, language_=False))
+    return aggregates.agg_stream_count(clean_read_set(spark, tables_dir, with_language=False))
 
 
 def agg_hour_list_job(spark, tables_dir) -> DataFrame:
     """Per user-title pair, every play's local hour in ascending order."""
-    return aggregates.agg_hour_list(clean_read_set(spark, tables_dir, language_=False))
+    return aggregates.agg_hour_list(clean_read_set(spark, tables_dir, with_language=False))
 
 
 def agg_modal_hour_job(spark, tables_dir) -> DataFrame:
     """Per user-title pair, the most common local hour (smallest on a tie)."""
-    return aggregates.agg_modal_hour(clean_read_set(spark, tables_dir, language_=False))
+    return aggregates.agg_modal_hour(clean_read_set(spark, tables_dir, with_language=False))
 
 
 # --- profiles -----------------------------------------------------------------
@@ -379,7 +384,7 @@ def daily_viewing_profile_job(spark, tables_dir, start=DEFAULT_START, end=DEFAUL
 
 def weekly_title_trend_job(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Per title and 7-day block of day folders: viewers, plays, usage and the change in plays since the previous block."""
-    clean = clean_read_set(spark, tables_dir, start, end, period=week_start(F.col("folder_date"), start), language_=False)
+    clean = clean_read_set(spark, tables_dir, start, end, period=week_start(F.col("folder_date"), start), with_language=False)
     return summaries.weekly_title_trend(clean)
 
 
@@ -401,22 +406,22 @@ def enriched_events_job(spark, tables_dir, start=DEFAULT_START, end=DEFAULT_END,
 
 def title_usage_summary_job(spark, tables_dir) -> DataFrame:
     """Per title: distinct viewers, plays and total usage."""
-    return summaries.title_usage_summary(clean_read_set(spark, tables_dir, language_=False))
+    return summaries.title_usage_summary(clean_read_set(spark, tables_dir, with_language=False))
 
 
 def user_usage_summary_job(spark, tables_dir) -> DataFrame:
     """Per user: distinct titles, plays, total usage and usual local hour."""
-    return summaries.user_usage_summary(clean_read_set(spark, tables_dir, language_=False))
+    return summaries.user_usage_summary(clean_read_set(spark, tables_dir, with_language=False))
 
 
 def hourly_usage_job(spark, tables_dir) -> DataFrame:
     """Per local hour: plays, total usage and distinct viewers."""
-    return summaries.hourly_usage(clean_read_set(spark, tables_dir, language_=False))
+    return summaries.hourly_usage(clean_read_set(spark, tables_dir, with_language=False))
 
 
 def content_type_usage_job(spark, tables_dir) -> DataFrame:
     """Per content type as written: plays, usage, distinct viewers and titles."""
-    return summaries.content_type_usage(clean_read_set(spark, tables_dir, language_=False))
+    return summaries.content_type_usage(clean_read_set(spark, tables_dir, with_language=False))
 
 
 def audio_language_usage_job(spark, tables_dir) -> DataFrame:
