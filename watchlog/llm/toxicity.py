@@ -54,7 +54,10 @@ def fit_toxicity_model(confirmed: DataFrame, unlabelled: DataFrame, prior: float
     shares = [_document_shares(texts) for texts in (toxic, other)]
     lift = shares[0] / np.maximum(shares[1], 1 / len(other))
     # A sequence that only toxic texts hold is 1 / prior times as frequent among them.
-    telling = np.flatnonzero((shares[0] * len(toxic) >= min(5, len(toxic))) & (lift >= max(1.2, 0.5 / prior)))
+    # Of the many others some are frequent by chance, but not by six standard deviations.
+    by_chance = shares[1] * len(toxic)
+    surplus = (shares[0] * len(toxic) - by_chance) / np.sqrt(by_chance + 1)
+    telling = np.flatnonzero((surplus >= 6) & (lift >= max(1.2, 0.5 / prior)))
     slots = np.sort(telling[np.argsort(-shares[0][telling], kind="stable")][:FEATURES])
     if not len(slots):
         return flat

@@ -24,6 +24,8 @@ MAGIC = b"\x1f\x8b\x08"
 #: A gzip member without content. Its last byte is zero, which every written row has to end with.
 EMPTY_MEMBER = zlib.compressobj(9, zlib.DEFLATED, 31).flush()
 RANGE_BYTES = 16_000_000
+#: Bytes of a candidate that are decoded to see whether a WARC header is there.
+HEADER_BYTES = 65_536
 RECORDS = "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, payload_bytes long, payload binary"
 
 
@@ -84,7 +86,7 @@ def records_in_range(file: str, start: int, end: int) -> Iterator[tuple]:
     system, name = FileSystem.from_uri(re.sub(r"^file:/+", "file:///", file))
     with system.open_input_file(name) as source:
         source.seek(start)
-        data = source.read(end - start + len(MAGIC) - 1)
+        data = source.read(end - start + HEADER_BYTES)
         at = data.find(MAGIC)
         while 0 <= at < end - start:
             content, after = _decoded(source, data, start, at)
@@ -100,10 +102,10 @@ def _decoded(source, data: bytes, start: int, at: int) -> tuple[bytes | None, in
     """The content of the member at a place if it is a WARC record, and the place after it."""
     inflate = zlib.decompressobj(31)
     try:
-        parts = [inflate.decompress(memoryview(data)[at : at + 65_536], 64)]
+        parts = [inflate.decompress(memoryview(data)[at : at + HEADER_BYTES], 64)]
         if not parts[0].startswith(b"WARC/"):
             return None, at
-        used = min(len(data), at + 65_536)
+        used = min(len(data), at + HEADER_BYTES)
         parts.append(inflate.decompress(inflate.unconsumed_tail))
         source.seek(start + used)
         while not inflate.eof:
