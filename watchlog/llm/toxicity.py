@@ -20,7 +20,7 @@ from .words import blocks, mix
 #: Texts of each kind that a model is fitted on, at most.
 SAMPLE_TEXTS = 4_000
 #: Length in bytes of the sequences, and the number of hash slots that they fall into.
-SEQUENCE_BYTES = 5
+SEQUENCE_BYTES = 7
 SLOT_BITS = 22
 #: Sequences that the model weighs, at most.
 FEATURES = 1_000
