@@ -191,3 +191,13 @@ def test_bag_reader_equals_literal_reader_on_generated_bags(spark):
     collect()
     got = one_column(spark, samples, extract_audio_language)
     assert got == [literal_property_value(b) for b in samples]
+
+
+def test_large_bags_keep_their_value(spark):
+    # Bags made up for the test, with 20,000 other keys.
+    many = ", ".join(f"'k{i}': {i}" for i in range(20_000))
+    key = "'selectedAudioLanguage': "
+    bags = [f"{{{key}'first', {many}}}", f"{{{many}, {key}'last'}}", f"{{{key}'a', {many}, {key}'b', {many}}}", f"{{{many}}}"]
+    frame = spark.createDataFrame(list(enumerate(bags)), "i int, bag string")
+    found = frame.select("i", extract_audio_language("bag", fallback=False).alias("language")).orderBy("i").collect()
+    assert [r.language for r in found] == ["first", "last", "b", ""]

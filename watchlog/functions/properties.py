@@ -56,17 +56,14 @@ def _grammar(atom: str) -> tuple[str, str, str]:
 def keyed_dict_pattern(key: str) -> str:
     """A literal dict holding top-level ``key``; group 1 is the value of its last occurrence.
 
-    The pairs before it are matched greedily, so the first match found is the
-    last occurrence, and the pairs after it must have other keys.
+    Pairs with other keys are skipped possessively, which Java matches in a loop. A plain
+    repetition of a group recurses for every pair and overflows the stack on large bags.
     """
     a, value = _parts(LITERAL_ATOM)
-    k = rf"(?:'{re.escape(key)}'|\"{re.escape(key)}\")"
-    pair = rf"{a}{_W}:{_W}{value}"
-    other = rf"(?!{k}{_W}:){pair}"
-    return (
-        rf"^\{{{_W}(?:{pair}{_W},{_W})*{k}{_W}:{_W}({value}){_W}"
-        rf"(?:,{_W}{other}{_W})*+(?:,{_W})?\}}\z"
-    )
+    k = rf"(?:'{re.escape(key)}'|\"{re.escape(key)}\"){_W}:"
+    other = rf"(?!{k}){a}{_W}:{_W}{value}{_W}"
+    skip = rf"(?:{other},{_W})*+"
+    return rf"^\{{{_W}(?:{skip}{k}{_W}{value}{_W},{_W})*{skip}{k}{_W}({value}){_W}(?:,{_W}{other})*+(?:,{_W})?\}}\z"
 
 
 LITERAL_ATOM = f"{_STRING}|{_NUMBER}|{_CONSTANT}"
