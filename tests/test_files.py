@@ -70,6 +70,20 @@ def test_read_event_root_chooses_numbers_and_rejects(spark, tmp_path):
     ]
     rejected = [(r["folder"], r["file_name"]) for r in read.rejected.collect()]
     assert rejected == [("temp_20240302_00001", "events_swapped.csv")]
+    assert [tuple(r) for r in read.superseded.collect()] == [("temp_20240301_00001", "events_redelivered.csv")]
+
+
+def test_unclosed_quote_spoils_its_own_line_only(spark, tmp_path):
+    # Made-up events for the test; the first is deliberately broken.
+    root = str(tmp_path / "project")
+    events = [line(f"user{i}", "c1", "movie", "1", "2024-03-01T10:00:00", "{}") for i in range(2000)]
+    write(root, "temp_20240301_00001", "events_a.csv", ['"' + events[0], *events[1:]])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = {r.line_no: r.userid for r in read_event_root(spark, root, START, END).rows.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {1: '"user0', **{i + 1: f"user{i}" for i in range(1, 2000)}}
 
 
 def test_jobs_from_root(spark, tmp_path):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from watchlog.functions import (
     column_divide,
+    divisors_are_valid,
     extract_audio_language,
     literal_property_value,
     local_hour_of,
@@ -150,6 +151,9 @@ def test_divide_true_division_and_zero(spark):
         zero = spark.createDataFrame([(None, float(divisor))], "a double, b double")
         with pytest.raises(PySparkException, match="Cannot divide by zero"):
             zero.select(column_divide("a", "b")).collect()
+        with pytest.raises(PySparkException, match="Cannot divide by zero"):
+            zero.where(divisors_are_valid("a", "b")).count()
+    assert df.where(divisors_are_valid("a", "b")).count() == 4
 
 
 def _bag_strategy():

@@ -1,11 +1,12 @@
 """Column functions: typing of raw fields, property bags and arithmetic."""
 
-from .arithmetic import column_divide, double_op, long_add, long_multiply, long_subtract
+from .arithmetic import column_divide, divisors_are_valid, double_op, long_add, long_multiply, long_subtract
 from .parsing import hour_segment, local_hour_of, parse_event_time, parse_usage, shift_to_local_time
 from .properties import extract_audio_language, literal_property_value, python_literal_property
 
 __all__ = [
     "column_divide",
+    "divisors_are_valid",
     "double_op",
     "extract_audio_language",
     "hour_segment",

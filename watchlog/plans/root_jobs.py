@@ -21,15 +21,16 @@ from .profile import viewing_profile
 
 @dataclass
 class RootJobResult:
-    """A job's result and the chosen files it rejected for an unexpected header."""
+    """A job's result, the chosen files it rejected for an unexpected header, and earlier copies it skipped."""
 
     result: DataFrame
     rejected_files: DataFrame
+    superseded_files: DataFrame
 
 
 def _clean_from_root(spark, project_directory, start, end):
     read = read_event_root(spark, project_directory, start, end)
-    return clean_events(read.rows, keep=("folder", "file_name", "line_no", "folder_date")), read.rejected
+    return clean_events(read.rows, keep=("folder", "file_name", "line_no", "folder_date")), read.rejected, read.superseded
 
 
 def read_events_data(
@@ -37,8 +38,8 @@ def read_events_data(
 ) -> RootJobResult:
     """Viewing profile of the range's event files, restricted to ``content_type``."""
     check_content_type(content_type)
-    clean, rejected = _clean_from_root(spark, project_directory, start, end)
-    return RootJobResult(viewing_profile(clean, content_type), rejected)
+    clean, *reports = _clean_from_root(spark, project_directory, start, end)
+    return RootJobResult(viewing_profile(clean, content_type), *reports)
 
 
 def read_enriched_events_data(
@@ -46,5 +47,5 @@ def read_enriched_events_data(
 ) -> RootJobResult:
     """Enriched events of the range's event files; ``content_type`` is validated but does not filter."""
     check_content_type(content_type)
-    clean, rejected = _clean_from_root(spark, project_directory, start, end)
-    return RootJobResult(enriched_events(clean, content_type), rejected)
+    clean, *reports = _clean_from_root(spark, project_directory, start, end)
+    return RootJobResult(enriched_events(clean, content_type), *reports)

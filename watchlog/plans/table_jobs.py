@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.arithmetic import column_divide, double_op, long_add, long_multiply, long_subtract
+from ..functions.arithmetic import column_divide, divisors_are_valid, double_op, long_add, long_multiply, long_subtract
 from ..functions.parsing import local_hour_of, parse_event_time, parse_usage, shift_to_local_time
 from ..functions.properties import extract_audio_language, python_literal_property
 from ..operators import aggregates, audits, language
@@ -469,7 +469,7 @@ def column_multiply_job(spark, tables_dir) -> DataFrame:
 
 def column_divide_job(spark, tables_dir) -> DataFrame:
     """Row-wise true quotients; any zero divisor fails the job with 'Cannot divide by zero'."""
-    return _operands(spark, tables_dir).select(
+    return _operands(spark, tables_dir).where(divisors_are_valid("b", "y")).select(
         "pair_id", column_divide("a", "b").alias("int_quotient"), column_divide("x", "y").alias("real_quotient")
     )
 
