@@ -3,7 +3,8 @@
 Jobs that write tables (stand-in files, incremental state, streaming sinks and
 checkpoints) put them under the folder the cluster names in
 ``spark.checkpoint.dir``, which every executor can reach.  The setting is read
-from the session; nothing here falls back to a machine-local folder.
+from the session; without it the warehouse folder is used, which a cluster has
+to keep on shared storage.
 """
 
 from __future__ import annotations
