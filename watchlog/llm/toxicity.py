@@ -24,6 +24,8 @@ SEQUENCE_BYTES = 7
 SLOT_BITS = 22
 #: Sequences that the model weighs, at most.
 FEATURES = 1_000
+#: Occurrences of a sequence that count in a text. A clean text may quote a word once, a toxic one repeats its like.
+OCCURRENCES = 3
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class ToxicityModel:
         """Scores near 1 for toxic texts; null counts as empty."""
         column = np.full(1 << SLOT_BITS, -1, dtype=np.int32)
         column[self.slots] = np.arange(len(self.slots))
-        sums = [_presence(text, column, len(self.slots)) @ self.weights for block in blocks(texts) for text in block]
+        sums = [_frequencies(text, column, len(self.slots)) @ self.weights for block in blocks(texts) for text in block]
         return (1 / (1 + np.exp(-np.clip(np.array(sums) + self.offset, -30, 30)))).tolist()
 
 
@@ -51,19 +53,19 @@ def fit_toxicity_model(confirmed: DataFrame, unlabelled: DataFrame, prior: float
     flat = ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0), float(np.log(prior / (1 - prior))))
     if not toxic or not other:
         return flat
-    shares = [_document_shares(texts) for texts in (toxic, other)]
-    lift = shares[0] / np.maximum(shares[1], 1 / len(other))
+    means = [_mean_occurrences(texts) for texts in (toxic, other)]
+    lift = means[0] / np.maximum(means[1], 1 / len(other))
     # A sequence that only toxic texts hold is 1 / prior times as frequent among them.
     # Of the many others some are frequent by chance, but not by six standard deviations.
-    by_chance = shares[1] * len(toxic)
-    surplus = (shares[0] * len(toxic) - by_chance) / np.sqrt(by_chance + 1)
+    by_chance = means[1] * len(toxic)
+    surplus = (means[0] * len(toxic) - by_chance) / np.sqrt(by_chance + 1)
     telling = np.flatnonzero((surplus >= 6) & (lift >= max(1.2, 0.5 / prior)))
-    slots = np.sort(telling[np.argsort(-shares[0][telling], kind="stable")][:FEATURES])
+    slots = np.sort(telling[np.argsort(-means[0][telling], kind="stable")][:FEATURES])
     if not len(slots):
         return flat
     column = np.full(1 << SLOT_BITS, -1, dtype=np.int32)
     column[slots] = np.arange(len(slots))
-    matrices = [np.array([_presence(t, column, len(slots)) for b in blocks(texts) for t in b]) for texts in (toxic, other)]
+    matrices = [np.array([_frequencies(t, column, len(slots)) for b in blocks(texts) for t in b]) for texts in (toxic, other)]
     weights, offset = _train(*matrices, prior)
     return ToxicityModel(slots, weights, offset)
 
@@ -94,19 +96,20 @@ def _slots(text: bytes) -> np.ndarray:
     return (mix(eights & np.uint64((1 << 8 * SEQUENCE_BYTES) - 1)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def _presence(text: bytes, column: np.ndarray, features: int) -> np.ndarray:
+def _frequencies(text: bytes, column: np.ndarray, features: int) -> np.ndarray:
+    """Occurrences of each weighed sequence, less the longer the text is."""
     found = column[_slots(text)]
-    present = np.zeros(features, dtype=np.float32)
-    present[found[found >= 0]] = 1
-    return present
+    occurrences = np.minimum(np.bincount(found[found >= 0], minlength=features), OCCURRENCES)
+    return (occurrences / np.sqrt(1 + len(text) / 1000)).astype(np.float32)
 
 
-def _document_shares(texts: list[str]) -> np.ndarray:
-    """Per slot, the share of texts that hold it."""
+def _mean_occurrences(texts: list[str]) -> np.ndarray:
+    """Per slot, how often a text holds it on average."""
     counts = np.zeros(1 << SLOT_BITS)
     for block in blocks(texts):
         for text in block:
-            counts[np.unique(_slots(text))] += 1
+            slots, occurrences = np.unique(_slots(text), return_counts=True)
+            counts[slots] += np.minimum(occurrences, OCCURRENCES)
     return counts / len(texts)
 
 
