@@ -119,19 +119,21 @@ def _train(toxic: np.ndarray, other: np.ndarray, prior: float, steps: int = 400,
     beta[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(beta), np.zeros_like(beta)
 
-    def parts(x: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
-        """Gradient of the loss as toxic; loss and gradient as not toxic."""
-        z = x @ beta[:-1] + beta[-1]
+    # The loss as toxic has the gradient of the loss as not toxic less the mean text.
+    mean_toxic = np.append(toxic.mean(axis=0, dtype=np.float64), 1.0)
+
+    def as_clean(x: np.ndarray) -> tuple[float, np.ndarray]:
+        """Loss and gradient of texts taken as not toxic."""
+        z = x @ beta[:-1].astype(x.dtype) + beta[-1]
         p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-        gradient = lambda g: np.append(g @ x, g.sum()) / len(x)
-        return gradient(p - 1), float(np.logaddexp(0, z).mean()), gradient(p)
+        return float(np.logaddexp(0, z).mean()), np.append(p.astype(x.dtype) @ x, p.sum()) / len(x)
 
     for step in range(1, steps + 1):
-        as_toxic, toxic_loss, toxic_as_clean = parts(toxic)
-        _, other_loss, other_as_clean = parts(other)
+        toxic_loss, toxic_as_clean = as_clean(toxic)
+        other_loss, other_as_clean = as_clean(other)
         clean = other_as_clean - prior * toxic_as_clean
         # Below zero the estimate has been fitted too far: step back along it.
-        gradient = prior * as_toxic + clean if other_loss - prior * toxic_loss >= 0 else -clean
+        gradient = prior * (toxic_as_clean - mean_toxic) + clean if other_loss - prior * toxic_loss >= 0 else -clean
         gradient[:-1] += decay * beta[:-1]
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
