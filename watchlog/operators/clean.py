@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import local_hour_of, parse_usage
-from ..functions.properties import extract_audio_language
-from ..schema import check_content_type
+from ..functions.properties import python_literal_property
+from ..schema import LANGUAGE_KEY, LOCAL_OFFSET_MINUTES, check_content_type
 
 TYPED_COLUMNS = (
     "user_id",
@@ -43,8 +43,17 @@ def project_columns(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return df.select(*columns)
 
 
-def type_events(raw: DataFrame, keep: tuple[str, ...] = ("folder", "file_name", "line_no"), language: bool = True) -> DataFrame:
-    """Typed events: ``keep`` columns, then user, title, type, usage, weight, hour and own language."""
+def type_events(
+    raw: DataFrame,
+    keep: tuple[str, ...] = ("folder", "file_name", "line_no"),
+    language: bool = True,
+    offset_minutes: int = LOCAL_OFFSET_MINUTES,
+    language_key: str = LANGUAGE_KEY,
+) -> DataFrame:
+    """Typed events: ``keep`` columns, then user, title, type, usage, weight, hour and own language.
+
+    ``offset_minutes`` leads from UTC to the viewers' time, and ``language_key`` names the language in a property bag.
+    """
     cols = [F.col(c) for c in keep]
     cols += [
         F.col("userid").alias("user_id"),
@@ -52,10 +61,10 @@ def type_events(raw: DataFrame, keep: tuple[str, ...] = ("folder", "file_name",
         F.col("content_type"),
         parse_usage("value").alias("mou"),
         F.lit(1.0).alias("streams"),
-        local_hour_of("ts").alias("hour_segment"),
+        local_hour_of("ts", offset_minutes).alias("hour_segment"),
     ]
     if language:
-        cols.append(extract_audio_language("additionalproperties").alias("selectedAudioLanguage"))
+        cols.append(python_literal_property("additionalproperties", language_key).alias("selectedAudioLanguage"))
     return raw.select(*cols)
 
 
@@ -71,13 +80,19 @@ def drop_incomplete_events(typed: DataFrame) -> DataFrame:
     return typed.where(is_complete(typed))
 
 
-def clean_events(raw: DataFrame, keep: tuple[str, ...] = ("folder", "file_name", "line_no"), language: bool = True) -> DataFrame:
+def clean_events(
+    raw: DataFrame,
+    keep: tuple[str, ...] = ("folder", "file_name", "line_no"),
+    language: bool = True,
+    offset_minutes: int = LOCAL_OFFSET_MINUTES,
+    language_key: str = LANGUAGE_KEY,
+) -> DataFrame:
     """Typing and the completeness filter in one step.
 
     The filter only needs ``userid``, ``content_type`` and ``ts``, so Spark
     evaluates it before reading the property bag of dropped rows.
     """
-    return drop_incomplete_events(type_events(raw, keep, language))
+    return drop_incomplete_events(type_events(raw, keep, language, offset_minutes, language_key))
 
 
 def quarantine_reason():

@@ -3,6 +3,8 @@
 ``project_directory`` holds ``events/overall_events/temp_<YYYYMMDD>_00001/``
 folders of ``events_*.csv`` files.  Dates are keyword-only: the range is
 ``start`` to ``end``, both inclusive, and selects day folders by name.
+``offset_minutes`` leads from UTC to the viewers' time, and ``language_key`` names
+the language in an event's property bag.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.clean import clean_events
-from ..schema import check_content_type
+from ..schema import LANGUAGE_KEY, LOCAL_OFFSET_MINUTES, check_content_type
 from ..sources.files import read_event_root
 from .enriched import enriched_events
 from .profile import viewing_profile
@@ -28,24 +30,41 @@ class RootJobResult:
     superseded_files: DataFrame
 
 
-def _clean_from_root(spark, project_directory, start, end):
+def _clean_from_root(spark, project_directory, start, end, offset_minutes, language_key):
     read = read_event_root(spark, project_directory, start, end)
-    return clean_events(read.rows, keep=("folder", "file_name", "line_no", "folder_date")), read.rejected, read.superseded
+    clean = clean_events(
+        read.rows, keep=("folder", "file_name", "line_no", "folder_date"), offset_minutes=offset_minutes, language_key=language_key
+    )
+    return clean, read.rejected, read.superseded
 
 
 def read_events_data(
-    spark: SparkSession, project_directory: str, *, start: dt.date, end: dt.date, content_type: str = "all"
+    spark: SparkSession,
+    project_directory: str,
+    *,
+    start: dt.date,
+    end: dt.date,
+    content_type: str = "all",
+    offset_minutes: int = LOCAL_OFFSET_MINUTES,
+    language_key: str = LANGUAGE_KEY,
 ) -> RootJobResult:
     """Viewing profile of the range's event files, restricted to ``content_type``."""
     check_content_type(content_type)
-    clean, *reports = _clean_from_root(spark, project_directory, start, end)
+    clean, *reports = _clean_from_root(spark, project_directory, start, end, offset_minutes, language_key)
     return RootJobResult(viewing_profile(clean, content_type), *reports)
 
 
 def read_enriched_events_data(
-    spark: SparkSession, project_directory: str, *, start: dt.date, end: dt.date, content_type: str = "all"
+    spark: SparkSession,
+    project_directory: str,
+    *,
+    start: dt.date,
+    end: dt.date,
+    content_type: str = "all",
+    offset_minutes: int = LOCAL_OFFSET_MINUTES,
+    language_key: str = LANGUAGE_KEY,
 ) -> RootJobResult:
     """Enriched events of the range's event files; ``content_type`` is validated but does not filter."""
     check_content_type(content_type)
-    clean, *reports = _clean_from_root(spark, project_directory, start, end)
+    clean, *reports = _clean_from_root(spark, project_directory, start, end, offset_minutes, language_key)
     return RootJobResult(enriched_events(clean, content_type), *reports)
