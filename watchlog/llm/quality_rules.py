@@ -8,8 +8,8 @@ is the mean log-likelihood ratio of its n-grams.
 from __future__ import annotations
 
 import json
-import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +18,11 @@ from .columns import free_name, quoted
 BLANK = "\\x20\\x09-\\x0D"
 BLANK_CHARS = " \t\n\x0b\x0c\r"
 #: Slots that n-grams are hashed into. The model is one number for each.
-SLOTS = 1 << 15
+SLOTS = 1 << 18
+#: Occurrences as in the whole corpus that are added to each slot's counts, so that what is seen a few times says little.
+PRIOR_COUNT = 5
 #: Mean log-likelihood ratio from which a document is kept.
-THRESHOLD = -0.35
+THRESHOLD = -0.14
 
 
 def words(text: Column) -> Column:
@@ -29,7 +31,7 @@ def words(text: Column) -> Column:
 
 
 def ngram_slots(word_list: Column, n: int) -> Column:
-    """The slot of each n-gram of a list of words."""
+    """The slot of each n-gram of a list of words. For n above 1 the list should be a column: it is looked into for every word."""
     grams = F.slice(word_list, 1, F.greatest(F.size(word_list) - (n - 1), F.lit(0))) if n > 1 else word_list
     following = lambda w, i: [w, *[F.get(word_list, i + k) for k in range(1, n)]]
     if n == 1:
@@ -37,27 +39,30 @@ def ngram_slots(word_list: Column, n: int) -> Column:
     return F.transform(grams, lambda w, i: F.pmod(F.xxhash64(*following(w, i)), F.lit(SLOTS)))
 
 
-def fit_likelihood_ratio(documents: DataFrame, trusted: str, text: str = "text", n: int = 1) -> list[float]:
-    """Per slot, the log ratio of its share in trusted texts to its share in all texts.
+def fit_likelihood_ratio(documents: DataFrame, trusted: str, text: str = "text", n: int = 1) -> np.ndarray:
+    """Per slot, the log ratio of its count in trusted texts to the count expected from all texts.
 
-    ``trusted`` names a boolean column. Counts cover every document; one is added to each,
-    so that no slot is impossible. Without trusted text every ratio is 0.
+    ``trusted`` names a boolean column. Counts cover every document. A slot's ratio depends
+    on its own counts and the trusted share of all n-grams, not on how many slots there
+    are, and is 0 for a slot never seen. Without trusted text every ratio is 0.
     """
-    grams = documents.select(F.coalesce(quoted(trusted), F.lit(False)).alias("t"), F.explode(ngram_slots(words(quoted(text)), n)).alias("slot"))
-    counts = {r.slot: (r.t, r.n) for r in grams.groupBy("slot").agg(F.count_if("t").alias("t"), F.count("*").alias("n")).collect()}
-    target, raw = (sum(c[k] for c in counts.values()) for k in (0, 1))
-    if not target:
-        return [0.0] * SLOTS
-    at = lambda slot: counts.get(slot, (0, 0))
-    return [math.log((at(s)[0] + 1) / (target + SLOTS)) - math.log((at(s)[1] + 1) / (raw + SLOTS)) for s in range(SLOTS)]
+    held = documents.select(F.coalesce(quoted(trusted), F.lit(False)).alias("t"), words(quoted(text)).alias("w"))
+    grams = held.select("t", F.explode(ngram_slots(F.col("w"), n)).alias("slot"))
+    counts = grams.groupBy("slot").agg(F.count_if("t").alias("t"), F.count("*").alias("n")).toArrow()
+    slot, target, raw = (counts[name].to_numpy() for name in ("slot", "t", "n"))
+    ratios = np.zeros(SLOTS)
+    if target.sum():
+        ratios[slot] = np.log((target + PRIOR_COUNT) / (raw * (target.sum() / raw.sum()) + PRIOR_COUNT))
+    return ratios
 
 
-def score_likelihood_ratio(documents: DataFrame, ratios: list[float], text: str = "text", n: int = 1) -> DataFrame:
+def score_likelihood_ratio(documents: DataFrame, ratios: np.ndarray, text: str = "text", n: int = 1) -> DataFrame:
     """Documents with ``likelihood_ratio``, the mean over their n-grams; 0 without any. An existing column is replaced."""
-    table = F.from_json(F.lit(json.dumps([round(r, 6) for r in ratios])), "array<double>")
-    slots = ngram_slots(words(quoted(text)), n)
+    table = F.from_json(F.lit(json.dumps(ratios.round(4).tolist())), "array<double>")
+    word_list, slots = free_name(documents, "word_list"), free_name(documents, "slots")
+    held = documents.withColumn(word_list, words(quoted(text))).withColumn(slots, ngram_slots(F.col(word_list), n))
     total = F.aggregate(slots, F.lit(0.0), lambda sum_, slot: sum_ + F.get(table, slot.cast("int")))
-    return documents.withColumn("likelihood_ratio", total / F.greatest(F.size(slots), F.lit(1)))
+    return held.withColumn("likelihood_ratio", total / F.greatest(F.size(slots), F.lit(1))).drop(word_list, slots)
 
 
 def count_rules(documents: DataFrame, text: str = "text") -> DataFrame:
