@@ -21,9 +21,11 @@ ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{4,})\.([A-Za-z0-9_-]*)")
-KEY_BLOCK = re.compile(r"-----BEGIN ((?:[A-Z]+ )*PRIVATE KEY)-----([A-Za-z0-9+/=\s]{32,}?)-----END \1-----")
-#: Base64 of a DER sequence with a long length begins with MI, that of an SSH field with AAAA.
-BASE64_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?:MI|AAAA)[A-Za-z0-9+/]{38,}={0,2}")
+#: Inside quoted strings, line breaks and slashes of a key are written with backslashes.
+KEY_BLOCK = re.compile(r"-----BEGIN ((?:[A-Z]+ )*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[rn/]){32,}?)-----END \1-----")
+WRITTEN_BREAKS = re.compile(r"\\+[rn]|[\\\s]")
+#: Any base64 long enough for a key; what it decodes to decides. The letter of a written-out line break is no part of it.
+BASE64_KEY = re.compile(r"(?:(?<![A-Za-z0-9+/])(?!(?<=\\)[rn])|(?<=\\[rn]))[A-Za-z0-9+/]{40,}={0,2}")
 
 #: Kinds in the order in which spans that begin together are listed.
 KINDS = ("assign", "access", "hex", "jwt", "pem", "der", "ssh")
@@ -43,7 +45,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
     if "eyJ" in text:
         found += [(*m.span(), "jwt") for m in SIGNED_TOKEN.finditer(text) if is_token_header(m[1])]
     if "-----BEGIN" in text:
-        found += [(*m.span(), "pem") for m in KEY_BLOCK.finditer(text) if is_key(_decoded(re.sub(r"\s", "", m[2])))]
+        found += [(*m.span(), "pem") for m in KEY_BLOCK.finditer(text) if is_key(_decoded(WRITTEN_BREAKS.sub("", m[2])))]
     for m in BASE64_KEY.finditer(text):
         data = _decoded(m[0])
         if is_der_key(data):
