@@ -26,6 +26,8 @@ SLOT_BITS = 22
 FEATURES = 1_000
 #: Occurrences of a sequence that count in a text. A clean text may quote a word once, a toxic one repeats its like.
 OCCURRENCES = 3
+#: Bytes of text scored at once. A longer text is cut into equal pieces and is as toxic as the most toxic of them.
+PIECE_BYTES = 16_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class ToxicityModel:
         """Scores near 1 for toxic texts; null counts as empty."""
         column = np.full(1 << SLOT_BITS, -1, dtype=np.int32)
         column[self.slots] = np.arange(len(self.slots))
-        sums = [_frequencies(text, column, len(self.slots)) @ self.weights for block in blocks(texts) for text in block]
+        sums = [max(piece @ self.weights for piece in _pieces(text, column, len(self.slots))) for block in blocks(texts) for text in block]
         return (1 / (1 + np.exp(-np.clip(np.array(sums) + self.offset, -30, 30)))).tolist()
 
 
@@ -98,9 +100,18 @@ def _slots(text: bytes) -> np.ndarray:
 
 def _frequencies(text: bytes, column: np.ndarray, features: int) -> np.ndarray:
     """Occurrences of each weighed sequence, less the longer the text is."""
-    found = column[_slots(text)]
+    return _weighed(column[_slots(text)], len(text), features)
+
+
+def _pieces(text: bytes, column: np.ndarray, features: int) -> list[np.ndarray]:
+    """The frequencies in each piece of a text, so that a long text is not held clean for its length."""
+    n = max(1, -(-len(text) // PIECE_BYTES))
+    return [_weighed(found, len(text) / n, features) for found in np.array_split(column[_slots(text)], n)]
+
+
+def _weighed(found: np.ndarray, size: float, features: int) -> np.ndarray:
     occurrences = np.minimum(np.bincount(found[found >= 0], minlength=features), OCCURRENCES)
-    return (occurrences / np.sqrt(1 + len(text) / 1000)).astype(np.float32)
+    return (occurrences / np.sqrt(1 + size / 1000)).astype(np.float32)
 
 
 def _mean_occurrences(texts: list[str]) -> np.ndarray:
