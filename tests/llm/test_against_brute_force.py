@@ -174,3 +174,53 @@ def test_licenses(spark):
              "You may not use this file except in compliance with the License.\nHm. You may obtain a copy of the License at: x", "You may obtain a copy of the License at\nYou may not use this file except in compliance with the License."]
     found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
     assert [r.licenses for r in found] == [["MIT"], ["Apache-2.0"], [], [], [], ["Apache-2.0"], []]
+
+
+def test_wrapped_license_texts(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+    bsd_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    bsd_3 = f"""{bsd_2}
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+    expected = {mit: "MIT", bsd_2: "BSD-2-Clause", bsd_3: "BSD-3-Clause", gpl: "GPL-3.0-or-later", apache: "Apache-2.0"}
+    for text, name in list(expected.items()):
+        expected["".join(f" * {line}\r\n" for line in text.splitlines())] = name
+    expected |= {
+        "This project is released under the MIT License": "MIT",
+        "Some heading\nLicensed under the GNU General Public License, version 3\nmore": "GPL-3.0-only",
+        "It is licensed under the GPLv3+.": "GPL-3.0-or-later",
+        "This is not released under the MIT License. It was released under the\n\nMIT License": None,
+    }
+    found = find_licenses(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.licenses for r in found] == [[name] if name else [] for name in expected.values()]

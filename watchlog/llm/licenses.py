@@ -1,8 +1,8 @@
 """Licence notices recognised sentence by sentence.
 
-Texts are cut into sentences, which are normalised to lower-case words. Known licence
-sentences become identifiers, and a licence is reported where its rule's identifiers
-follow one another in order. Everything is DataFrame functions.
+Texts are normalised to sentences of lower-case words, with wrapped lines joined. Known
+licence wordings within a sentence become identifiers, and a licence is reported where its
+rule's identifiers follow one another in order. Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -12,58 +12,66 @@ from pyspark.sql import functions as F
 
 from .columns import free_name, quoted
 
-#: Known licence sentences, normalised, and their identifiers.
-SENTENCES = {
-    "released under the mit license": "mit-notice",
-    "licensed under the mit license": "mit-notice",
-    "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "mit-notice-kept",
-    "licensed under the apache license version 2 0": "apache-2-notice",
-    "licensed under the apache license version 2 0 the license": "apache-2-notice",
-    "you may not use this file except in compliance with the license": "apache-2-compliance",
-    "you may obtain a copy of the license at": "apache-2-copy",
-    "this work is licensed under the gnu general public license version 3": "gpl-3-notice",
-    "licensed under the gnu general public license version 3": "gpl-3-notice",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-or-later",
-    "licensed under cc by nc 4 0": "cc-by-nc-4-notice",
-    "licensed under cc by 4 0": "cc-by-4-notice",
-    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
-    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "this is free and unencumbered software released into the public domain": "unlicense-notice",
+#: What ends a sentence in normalised texts.
+END = "\u2029"
+UNDER = "(?:released|licensed|distributed|published|available|provided) under (?:the terms(?: and conditions)? of )?(?:the |an? )?"
+GPL_3 = f"(?:{UNDER}|under the terms of the )(?:gnu )?(?:general public license|gpl)(?: as published by the free software foundation)?(?: either)? ?(?:version |v)?3(?: 0)?(?: of the license)?"
+#: Identifiers of licence wordings and their patterns in normalised text. Of two that begin together the first counts.
+WORDINGS = {
+    "mit-notice": f"{UNDER}mit license",
+    "mit-notice-kept": "the above copyright notice and this permission notice (?:including the next paragraph )?shall be included in all copies or substantial portions of the software",
+    "apache-2-notice": f"{UNDER}(?:apache (?:software )?license (?:version |v)?2(?: 0)?|apache 2 0)|apache license version 2 0 january 2004",
+    "apache-2-compliance": "you may not use this file except in compliance with the license",
+    "apache-2-copy": "you may obtain a copy of the license at",
+    "gpl-3-or-later": f"{GPL_3} or (?:at your option )?(?:any )?later",
+    "gpl-3-notice": GPL_3,
+    "cc-by-nc-4-notice": f"{UNDER}(?:cc by nc|creative commons attribution non ?commercial) 4 0",
+    "cc-by-4-notice": f"{UNDER}(?:cc by|creative commons attribution) 4 0",
+    "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
+    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
+    "bsd-advertising": "all advertising materials mentioning features or use of this software must display the following acknowledge?ment",
+    "bsd-names": "be used to endorse or promote products derived from this software",
+    "unlicense-notice": "this is free and unencumbered software released into the public domain",
 }
-#: Licences and the sentence identifiers that must follow one another, other licence sentences apart.
+#: Licences and the identifiers that must follow one another, as patterns.
 RULES = [
-    ("MIT", ["mit-notice"]),
-    ("MIT", ["mit-notice-kept"]),
-    ("Apache-2.0", ["apache-2-notice"]),
-    ("Apache-2.0", ["apache-2-compliance", "apache-2-copy"]),
-    ("GPL-3.0-only", ["gpl-3-notice"]),
-    ("GPL-3.0-or-later", ["gpl-3-or-later"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-4-notice"]),
-    ("CC-BY-4.0", ["cc-by-4-notice"]),
-    ("BSD-2-Clause", ["bsd-source", "bsd-binary"]),
-    ("Unlicense", ["unlicense-notice"]),
+    ("MIT", "mit-notice"),
+    ("MIT", "mit-notice-kept"),
+    ("Apache-2.0", "apache-2-notice"),
+    ("Apache-2.0", "apache-2-compliance apache-2-copy"),
+    ("GPL-3.0-only", "gpl-3-notice"),
+    ("GPL-3.0-or-later", "gpl-3-or-later"),
+    ("CC-BY-NC-4.0", "cc-by-nc-4-notice"),
+    ("CC-BY-4.0", "cc-by-4-notice"),
+    ("BSD-2-Clause", "bsd-source bsd-binary(?! bsd-names| bsd-advertising)"),
+    ("BSD-3-Clause", "bsd-source bsd-binary bsd-names"),
+    ("BSD-4-Clause", "bsd-source bsd-binary bsd-advertising bsd-names"),
+    ("Unlicense", "unlicense-notice"),
 ]
 
 
-def sentences(text: Column) -> Column:
-    """Sentences as lower-case words with single blanks between.
+def normalised(text: Column) -> Column:
+    """Lower-case words with single blanks between, and ``END`` between sentences.
 
-    A sentence ends at a line break, or at a full stop, colon or the like with no letter or digit right after.
+    A sentence ends at a line without words, or at a full stop or the like with no letter or
+    digit right after. Other line breaks only wrap it. A plus after a version means "or later".
     """
-    flat = F.regexp_replace(F.lower(text), "[.!?:;]+(?![\\p{L}\\p{N}])|[\\r\\n]+", "\n")
-    return F.split(F.regexp_replace(flat, "[^\\p{L}\\p{N}\\n]+", " "), " *\n *")
+    flat = F.regexp_replace(F.lower(text), "(?<=[0-9])\\+", " or later ")
+    flat = F.regexp_replace(flat, "[.!?]+(?![\\p{L}\\p{N}])|\\n[^\\p{L}\\p{N}\\n]*\\n", END)
+    return F.regexp_replace(flat, f"[^\\p{{L}}\\p{{N}}{END}]+", " ")
 
 
 def find_licenses(documents: DataFrame, text: str = "text") -> DataFrame:
     """Documents with ``license_sentences`` (identifiers in order) and ``licenses`` (sorted names).
 
-    Both are empty for texts without licence sentences and for null texts. Existing
+    Both are empty for texts without licence wordings and for null texts. Existing
     columns of these names are replaced.
     """
-    known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
     ids, chain = free_name(documents, "sentence_ids"), free_name(documents, "chain")
-    found = documents.withColumn(ids, F.filter(F.transform(sentences(F.coalesce(quoted(text), F.lit(""))), lambda s: known[F.trim(s)]), lambda x: x.isNotNull()))
+    wording = f"(?<![^ {END}])(?<!\\bnot )({'|'.join(WORDINGS.values())})(?![^ {END}])"
+    matches = F.regexp_extract_all(normalised(F.coalesce(quoted(text), F.lit(""))), F.lit(wording), F.lit(1))
+    found = documents.withColumn(ids, F.transform(matches, lambda m: F.coalesce(*[F.when(m.rlike(f"^(?:{p})$"), F.lit(name)) for name, p in WORDINGS.items()])))
     found = found.withColumn(chain, F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" ")))
-    names = [F.when(F.col(chain).contains(f" {' '.join(rule)} "), F.lit(name)) for name, rule in RULES]
+    names = [F.when(F.col(chain).rlike(f" {rule} "), F.lit(name)) for name, rule in RULES]
     added = {"license_sentences": F.col(ids), "licenses": F.array_sort(F.array_distinct(F.array_compact(F.array(*names))))}
     return found.select(*[quoted(c) for c in documents.columns if c not in added], *[c.alias(name) for name, c in added.items()])
