@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_work_dir
 from ..sources.tables import load_table
+from .centroids import cluster_vectors
+from .columns import text_columns
 from .compression_quality import fit_quality_model, score_quality
 from .decontamination import find_benchmark_passages
+from .fill_in_middle import fill_in_middle, restore
 from .licenses import find_licenses
 from .mixing import mix_sources
 from .near_duplicates import near_duplicate_components
 from .quality_rules import THRESHOLD, count_rules, fit_likelihood_ratio, score_likelihood_ratio
 from .secrets import scan_secrets
+from .storage import stored
 from .toxicity import fit_toxicity_model, score_toxicity
 from .warc import read_warc, write_warc
 
@@ -111,3 +117,22 @@ def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("likelihood_ratio") >= THRESHOLD)).alias("kept"), "likelihood_ratio",
     )
+
+
+def cluster_embeddings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings in 40 clusters after five rounds, with how far each vector, cluster and the whole table is from its centroids."""
+    assigned, centroids = cluster_vectors(load_table(spark, tables_dir, "embeddings"), count=40, rounds=5)
+    assigned = stored(assigned, "clusters")
+    sums = dict(assigned.groupBy("cluster").agg(F.sum("distance")).collect())
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    rows = [(i, total, sum(sums.values()), digests[i]) for i, total in sums.items()]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def fill_in_middle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document prepared for filling in its middle: where it was cut, and digests of the result and of the text restored from it."""
+    made = fill_in_middle(load_table(spark, tables_dir, "documents"))
+    back = lambda outputs, forms: {"restored": [restore(o, f) for o, f in zip(outputs, forms, strict=True)]}
+    digests = [F.sha2(c, 256).alias(f"{c}_sha256") for c in ("output", "restored")]
+    return text_columns(made, [F.col("output"), F.col("form")], {"restored": "string"}, back).select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
