@@ -11,11 +11,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from watchlog.llm.centroids import CentroidSearch, cluster_vectors
 from watchlog.llm.fill_in_middle import WordList, fill_in_middle, restore
-from watchlog.llm.fingerprints import add_fingerprints, fingerprints, likeness
+from watchlog.llm.fingerprints import add_fingerprints, add_likeness, fingerprints
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 WORD_AFTER_BLANKS = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
@@ -90,9 +89,9 @@ def test_likeness_estimates_weighted_similarity():
     of = fingerprints([t for pair in pairs for t in pair])
     errors = []
     for (a, b), x, y in zip(pairs, of[::2], of[1::2], strict=True):
-        same = sum(x[i : i + 4] == y[i : i + 4] for i in range(0, 512, 4)) / 128
+        same = sum(x[i : i + 4] == y[i : i + 4] for i in range(0, 256, 4)) / 64
         errors.append(same - jaccard(a, b))
-    assert abs(np.mean(errors)) < 0.02 and np.sqrt(np.mean(np.square(errors))) < 0.06
+    assert abs(np.mean(errors)) < 0.025 and np.sqrt(np.mean(np.square(errors))) < 0.08
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +103,6 @@ def pairs(spark):
 def test_fingerprints_of_odd_texts(pairs):
     found = add_fingerprints(pairs, {"print": "one", "other": "two"})
     assert found.columns == ["one", "two", "print", "other"]
-    near = [r[0] for r in found.select(likeness(F.col("print"), F.col("other"))).collect()]
+    near = [r[0] for r in add_likeness(found, {"Near": ("print", "other")}).select("near").collect()]
     assert near[:5] == [1, 1, 0, 1, 0] and near[5] > 0.95 and near[6] == 1
     assert add_fingerprints(pairs.limit(0), {"print": "one"}).collect() == []
