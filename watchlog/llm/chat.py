@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from .columns import quoted
 
@@ -80,6 +81,7 @@ def format_conversations(turns: DataFrame, template: Template | None = None) ->
     """
     template = template or Template()
     rows = turns.select(quoted("conv_id").cast("long").alias("conv_id"), quoted("turn").cast("long").alias("turn"), quoted("role").alias("role"), quoted("text").alias("text"))
+    in_order = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
 
     def formatted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         conversation, state = object(), ""
@@ -92,9 +94,9 @@ def format_conversations(turns: DataFrame, template: Template | None = None) ->
                 state = role or ""
                 segments, losses = zip(*template.turn(role or "", text or ""), strict=True)
                 out.append((conv, turn, in_order, list(segments), list(losses)))
-            yield pd.DataFrame(out, columns=["conv_id", "turn", "in_order", "segments", "losses"]).astype({"conv_id": "Int64", "turn": "Int64"})
+            yield _frame(out, ["conv_id", "turn", "in_order", "segments", "losses"], ["conv_id", "turn"])
 
-    return rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text").mapInPandas(formatted, SEGMENTS)
+    return _with_text_ids(in_order, "conv_id", "turn").mapInPandas(formatted, SEGMENTS)
 
 
 def digest_conversations(formatted: DataFrame, template: Template | None = None) -> DataFrame:
@@ -112,7 +114,7 @@ def digest_conversations(formatted: DataFrame, template: Template | None = None)
         row, turns, loss = None, None, None
         encoded = lambda text: text.encode("utf-8", "surrogatepass")
         finished = lambda: [row[0], row[1], turns.hexdigest(), row[2], loss.hexdigest(), row[3], row[4]]
-        frame = lambda rows: pd.DataFrame(rows, columns=names).astype({"conv_id": "Int64"})
+        frame = lambda rows: _frame(rows, names, ["conv_id"])
         for batch in batches:
             out = []
             for conv, in_order, segments, losses in zip(batch.conv_id.astype(object).where(batch.conv_id.notna(), None), batch.in_order, batch.segments, batch.losses, strict=True):
@@ -134,4 +136,15 @@ def digest_conversations(formatted: DataFrame, template: Template | None = None)
         if row is not None:
             yield frame([finished()])
 
-    return formatted.mapInPandas(digested, schema)
+    return _with_text_ids(formatted, "conv_id").mapInPandas(digested, schema)
+
+
+def _with_text_ids(rows: DataFrame, *names: str) -> DataFrame:
+    """Whole numbers as text: pandas would turn them into floating point beside nulls, and large ones would become equal."""
+    return rows.select(*[F.col(c).cast("string").alias(c) if c in names else F.col(c) for c in rows.columns])
+
+
+def _frame(rows: list, names: list[str], ids: list[str]) -> pd.DataFrame:
+    columns = dict(zip(names, zip(*rows, strict=True), strict=True))
+    whole = lambda values: pd.array([None if v is None else int(v) for v in values], dtype="Int64")
+    return pd.DataFrame({name: whole(values) if name in ids else list(values) for name, values in columns.items()})

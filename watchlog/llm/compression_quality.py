@@ -17,15 +17,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .columns import quoted, text_columns
+from .columns import text_columns
 
 #: Bytes compressed at a time. A text is scored over all its pieces, so its length does not
 #: matter and a long text's own repetition does not hide what the dictionaries tell.
 PIECE_BYTES = 2_000
-#: Labelled texts of each label that a model is fitted on, at most.
-SAMPLE_TEXTS = 3_000
-#: Bytes of example text in each dictionary, at most.
-DICTIONARY_BYTES = 110_000
+#: Bytes of example text in each dictionary, at most, and of each text in it, at least.
+DICTIONARY_BYTES, EXAMPLE_BYTES = 110_000, 200
 
 
 @dataclass(frozen=True)
@@ -41,28 +39,18 @@ class QualityModel:
         return (1 / (1 + np.exp(-np.clip(self.slope * gains + self.offset, -30, 30)))).tolist()
 
 
-def fit_quality_model(labelled: DataFrame, text: str = "text", label: str = "quality", sample_texts: int = SAMPLE_TEXTS) -> QualityModel:
-    """A model from rows with a text and a label, 1 for good and 0 for bad.
-
-    At most ``sample_texts`` texts of each label are used, chosen by a hash of the text,
-    so that the same rows always give the same model. Rows without text or label are
-    ignored. Without examples of both labels every text scores alike.
-    """
-    rows = labelled.select(quoted(text).alias("text"), quoted(label).cast("int").alias("label")).where("length(text) > 0")
-    examples = {}
-    for value in (0, 1):
-        chosen = rows.where(F.col("label") == value).orderBy(F.xxhash64("text"), "text").limit(sample_texts)
-        examples[value] = [r.text for r in chosen.select("text").collect()]
-    if not examples[0] or not examples[1]:
-        share = 1.0 if examples[1] else 0.0 if examples[0] else 0.5
-        return QualityModel(b"", b"", 0.0, 30 * (2 * share - 1))
-    # Even texts make the dictionaries, odd ones the curve; a single text has to do for both.
-    good, bad = (_dictionary(examples[v][::2]) for v in (1, 0))
-    held = {v: examples[v][1::2] or examples[v] for v in (0, 1)}
-    gains = _gains(held[0] + held[1], good, bad)
-    labels = np.repeat([0.0, 1.0], [len(held[0]), len(held[1])])
-    slope, offset = _logistic_curve(gains, labels)
-    return QualityModel(good, bad, slope, offset)
+def fit_quality_model(good: list[str], bad: list[str]) -> QualityModel:
+    """A model from texts labelled good and texts labelled bad. Without both, every text scores alike."""
+    if not good or not bad:
+        return QualityModel(b"", b"", 0.0, 30.0 if good else -30.0 if bad else 0.0)
+    # The dictionaries take as many texts as fit, half of them at most; the others fit the curve. A single text has to do for both.
+    examples = {1: good, 0: bad}
+    taken = {v: max(1, min(len(t) // 2, DICTIONARY_BYTES // (EXAMPLE_BYTES + 1))) for v, t in examples.items()}
+    made = [_dictionary(examples[v][: taken[v]]) for v in (1, 0)]
+    held = {v: t[taken[v] :] or t for v, t in examples.items()}
+    gains = _gains(held[0] + held[1], *made)
+    slope, offset = _logistic_curve(gains, np.repeat([0.0, 1.0], [len(held[0]), len(held[1])]))
+    return QualityModel(*made, slope, offset)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, text: str = "text", threshold: float = 0.3) -> DataFrame:
@@ -85,14 +73,14 @@ def _pieces(text: str | None) -> list[bytes]:
 
 
 def _dictionary(texts: list[str]) -> bytes:
-    """One piece of each text, up to the dictionary's size."""
-    share = max(200, DICTIONARY_BYTES // max(1, len(texts)))
+    """A piece from the middle of each text, longer ones if the texts are few."""
+    share = max(EXAMPLE_BYTES, DICTIONARY_BYTES // len(texts) - 1)
     pieces = []
     for text in texts:
         data = text.encode("utf-8", "surrogatepass")
         middle = max(0, (len(data) - share) // 2)
         pieces.append(data[middle : middle + share])
-    return b"\n".join(pieces)[:DICTIONARY_BYTES]
+    return b"\n".join(pieces)
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

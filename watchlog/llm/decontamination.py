@@ -14,14 +14,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .columns import free_name, quoted, text_columns
+from .columns import free_name, others, quoted, text_columns
 from .words import NOT_ALPHANUMERIC, Words, blocks, windows_of, words_of
 
 #: Characters of benchmark items that tasks hold at a time. A larger benchmark is searched in several blocks.
-BENCHMARK_BLOCK_CHARS = 30_000_000
+BENCHMARK_BLOCK_CHARS = 3_000_000
 
 #: What one block of items tells of a document. A range of words is packed as first * 2**32 + last, end exclusive.
-FOUND = {"ranges": "array<bigint>", "items": "array<string>", "longest": "bigint", "longest_at": "bigint"}
+FOUND = {"words": "bigint", "ranges": "array<bigint>", "items": "array<string>", "longest": "bigint", "longest_at": "bigint"}
 
 
 class PassageIndex:
@@ -48,8 +48,8 @@ class PassageIndex:
             self.openings[n] = np.unique(hashes[np.searchsorted(starts, wanted)])
 
     def search(self, texts: list[str | None]) -> dict[str, list]:
-        """Per text: ranges of words found in items, those items, and the longest match with its first word."""
-        out: dict[str, list] = {"ranges": [], "items": [], "longest": [], "longest_at": []}
+        """Per text: its number of words, ranges of words found in items, those items, and the longest match with its first word."""
+        out: dict[str, list] = {name: [] for name in FOUND}
         for shard in blocks(texts):
             for found in self._search_shard(shard):
                 for name, value in zip(out, found, strict=True):
@@ -84,21 +84,21 @@ class PassageIndex:
         begin = place[first] - words.first[text[first]]
         end = place[last] + length[last] - words.first[text[first]]
         bounds = np.searchsorted(text[first], np.arange(len(shard) + 1))
-        for i in range(len(shard)):
+        for i, n_words in enumerate(np.diff(words.first).tolist()):
             a, b = bounds[i], bounds[i + 1]
             if a == b:
-                yield [], [], 0, None
+                yield n_words, [], [], 0, None
                 continue
             ranges = np.unique((begin[a:b] << 32) + end[a:b])
             longest = a + int(np.argmax(end[a:b] - begin[a:b]))
             items = [self.ids[k] for k in np.unique(item[first[a:b]])]
-            yield ranges.tolist(), items, int(end[longest] - begin[longest]), int(begin[longest])
+            yield n_words, ranges.tolist(), items, int(end[longest] - begin[longest]), int(begin[longest])
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: int = 10, text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Documents with the benchmark passages of ``size`` words that they hold.
 
-    Adds ``n_hit`` (words inside any passage found), ``items`` (sorted ids of the items
+    Adds ``n_words``, ``n_hit`` (words inside any passage found), ``items`` (sorted ids of the items
     found), ``longest_match`` (words) and ``longest_match_at`` (index of its first word,
     null without a match). An item of fewer words is one passage; null texts and texts
     without words match nothing, and an item without an id has the id "". Existing
@@ -128,12 +128,13 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: in
     matches = [F.struct(n.alias("n"), (-at).alias("back")) for n, at in zip(of("longest"), of("longest_at"), strict=True)]
     best = F.array_max(F.array(F.struct(F.lit(0).cast("long").alias("n"), F.lit(None).cast("long").alias("back")), *matches))
     added = {
+        "n_words": of("words")[0],
         "n_hit": covered,
         "items": F.array_sort(F.array_distinct(F.concat(F.array().cast("array<string>"), *of("items")))),
         "longest_match": best.n,
         "longest_match_at": -best.back,
     }
-    return result.select(*[quoted(c) for c in documents.columns if c not in added], *[c.alias(name) for name, c in added.items()])
+    return result.select(*others(documents, added), *[c.alias(name) for name, c in added.items()])
 
 
 def _benchmark_blocks(benchmark: DataFrame, item_id: str, item_text: str) -> Iterator[list[tuple[str, str | None]]]:
@@ -145,8 +146,7 @@ def _benchmark_blocks(benchmark: DataFrame, item_id: str, item_text: str) -> Ite
             block, held = [], 0
         block.append((item, text))
         held += len(text or "")
-    if block:
-        yield block
+    yield block
 
 
 def _suffixes(words: Words, places: np.ndarray, size: int, fill: int) -> np.ndarray:

@@ -11,18 +11,22 @@ from ..session import fresh_work_dir
 from ..sources.tables import load_table
 from .centroids import cluster_vectors
 from .columns import text_columns
-from .compression_quality import fit_quality_model, score_quality
+from .compression_quality import QualityModel, fit_quality_model, score_quality
 from .decontamination import find_benchmark_passages
 from .fill_in_middle import fill_in_middle, restore
 from .licenses import find_licenses
 from .mixing import mix_sources
 from .near_duplicates import near_duplicate_components
 from .quality_rules import THRESHOLD, count_rules, fit_likelihood_ratio, score_likelihood_ratio
+from .samples import sampled_texts
 from .secrets import scan_secrets
 from .storage import stored
 from .toxicity import fit_toxicity_model, score_toxicity
 from .warc import read_warc, write_warc
 
+#: Texts of each kind that the models are learned from, at most.
+QUALITY_TEXTS, TOXICITY_TEXTS, TRUSTED_TEXTS = 3_000, 4_000, 8_000
+
 
 def cyclic_weights(sources: list[str | None]) -> list[float]:
     """Weights 5, 2, 1 and again, in the order of the sources."""
@@ -54,21 +58,21 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicate_components(load_table(spark, tables_dir, "documents"), size=3, threshold=0.85).drop("text_hash")
 
 
-def labelled_documents(spark: SparkSession, tables_dir: str, documents: DataFrame, folds: int, held_out: int) -> DataFrame:
-    """Text, quality and toxic of labelled documents, without those whose id falls into the held-out fold."""
-    labels = load_table(spark, tables_dir, "labels").where(fold(folds) != held_out)
-    return documents.select("doc_id", "text").join(labels, "doc_id").select("text", "quality", "toxic")
-
-
 def fold(folds: int):
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def learn_quality(spark: SparkSession, tables_dir: str, documents: DataFrame) -> QualityModel:
+    """A quality model from the labels of four fifths of all ids."""
+    labels = load_table(spark, tables_dir, "labels").where(fold(5) != 0)
+    texts = sampled_texts(documents, labels.select("doc_id", F.col("quality").alias("kind")), QUALITY_TEXTS)
+    return fit_quality_model(texts.get(1, []), texts.get(0, []))
+
+
 def score_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for each document, learned without the labels of a fifth of them."""
     documents = load_table(spark, tables_dir, "documents")
-    model = fit_quality_model(labelled_documents(spark, tables_dir, documents, 5, 0))
-    scored = score_quality(documents, model)
+    scored = score_quality(documents, learn_quality(spark, tables_dir, documents))
     return scored.select("doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score", "predicted")
 
 
@@ -77,8 +81,10 @@ def score_toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = load_table(spark, tables_dir, "documents")
     learned = load_table(spark, tables_dir, "labels").where(fold(4) != 2)
     prior = learned.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
-    confirmed = documents.select("doc_id", "text").join(learned.where("toxic = 1"), "doc_id")
-    scored = score_toxicity(documents, fit_toxicity_model(confirmed, documents, prior))
+    # Kind 1 are confirmed texts; kind 0 are drawn from all documents, whatever their label.
+    kinds = learned.where("toxic = 1").select("doc_id", F.lit(1).alias("kind")).union(documents.select("doc_id", F.lit(0)))
+    texts = sampled_texts(documents, kinds, TOXICITY_TEXTS)
+    scored = score_toxicity(documents, fit_toxicity_model(texts.get(1, []), texts.get(0, []), prior))
     return scored.select("doc_id", F.coalesce(fold(4) == 2, F.lit(False)).alias("held_out"), "score", "predicted")
 
 
@@ -87,7 +93,7 @@ def benchmark_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents, benchmark = (load_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return find_benchmark_passages(documents, benchmark).select(
         "doc_id",
-        F.regexp_count(F.coalesce("text", F.lit("")), F.lit("[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+")).cast("long").alias("n_words"),
+        "n_words",
         "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
@@ -109,8 +115,8 @@ def scan_secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule counts of each document, and whether it has enough fresh text that reads like text labelled good."""
     documents = load_table(spark, tables_dir, "documents").select("doc_id", "text")
-    good = load_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    ratios = fit_likelihood_ratio(documents.join(good, "doc_id", "left"), "good")
+    good = load_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id", F.lit(1).alias("kind"))
+    ratios = fit_likelihood_ratio(documents, sampled_texts(documents, good, TRUSTED_TEXTS).get(1, []))
     scored = score_likelihood_ratio(count_rules(documents), ratios)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return scored.select(

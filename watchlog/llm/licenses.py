@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .columns import free_name, quoted
+from .columns import free_name, others, quoted
 
 #: What ends a sentence in normalised texts.
 END = "\u2029"
@@ -74,4 +74,4 @@ def find_licenses(documents: DataFrame, text: str = "text") -> DataFrame:
     found = found.withColumn(chain, F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" ")))
     names = [F.when(F.col(chain).rlike(f" {rule} "), F.lit(name)) for name, rule in RULES]
     added = {"license_sentences": F.col(ids), "licenses": F.array_sort(F.array_distinct(F.array_compact(F.array(*names))))}
-    return found.select(*[quoted(c) for c in documents.columns if c not in added], *[c.alias(name) for name, c in added.items()])
+    return found.select(*others(documents, added), *[c.alias(name) for name, c in added.items()])

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from .columns import free_name, quoted, text_columns
 from .components import connected_components
-from .storage import stored
+from .hash_filter import may_have_hash_of
+from .storage import passing_tables, stored
 from .words import blocks, mix, windows_of, words_of
 
 #: Two sets of similarity 0.8 share no band of 6 registers in 32 with a chance of 6 in 100,000, at 0.85 of 3 in 10 million.
@@ -95,37 +96,45 @@ def near_duplicate_components(documents: DataFrame, size: int = 5, threshold: fl
     ``component_id`` is the smallest doc_id that links lead to, and ``kept`` marks that
     document. Null and empty texts and texts without words are linked with nothing. A
     null doc_id is never a component's id, unless all of its documents have none; of
-    these each is kept. Rows that repeat a doc_id are each treated as a document.
+    these each is kept. Rows that repeat a doc_id are each treated as a document. The
+    result is written to the shared folder; it is empty for an empty table.
     """
     docs = documents.select(quoted(doc_id).cast("long").alias("doc_id"), quoted(text).alias("text"), F.xxhash64(quoted(text)).alias("text_hash"), F.length(quoted(text)).alias("chars"))
-    rows = stored(signatures(docs, size), "signatures")
-
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "chars"))
-    classes = rows.where("n_shingles > 0").groupBy("set_a", "set_b").agg(first.alias("one"), F.first("registers").alias("registers"))
-    classes = stored(classes.select(F.monotonically_increasing_id().alias("node"), "set_a", "set_b", "one.doc_id", "one.text_hash", "one.chars", "registers"), "classes")
-
-    groups = connected_components(_candidates(classes))
-    groups = groups.union(groups.select(F.col("component"), "component").distinct())
-    members = classes.join(groups, "node").withColumnRenamed("component", "group")
-    links = _confirmed_links(docs, stored(members, "members"), size, threshold)
-    components = connected_components(links)
-
-    label = classes.join(components, "node", "left").select("set_a", "set_b", "doc_id", F.coalesce("component", "node").alias("component"))
-    smallest = label.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    label = label.join(smallest, "component").select("set_a", "set_b", "component_id")
-    found = rows.select("doc_id", "text_hash", "n_shingles", "set_a", "set_b").join(label, ["set_a", "set_b"], "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash")
+    with passing_tables(documents.sparkSession) as passing:
+        rows = passing(signatures(docs, size).drop("text"), "signatures")
+        first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "chars"))
+        classes = rows.where("n_shingles > 0").groupBy("set_a", "set_b").agg(first.alias("one"), F.first("registers").alias("registers"))
+        classes = passing(classes.select(F.monotonically_increasing_id().alias("node"), "set_a", "set_b", "one.doc_id", "one.text_hash", "one.chars", "registers"), "classes")
+
+        groups = connected_components(_candidates(classes), passing)
+        groups = groups.union(groups.select(F.col("component"), "component").distinct())
+        members = passing(classes.join(groups, "node").withColumnRenamed("component", "group"), "members")
+        components = connected_components(_confirmed_links(docs, members, size, threshold), passing)
+
+        label = classes.join(components, "node", "left").select("set_a", "set_b", "doc_id", F.coalesce("component", "node").alias("component"))
+        smallest = label.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+        label = label.join(smallest, "component").select("set_a", "set_b", "component_id")
+        found = rows.select("doc_id", "text_hash", "n_shingles", "set_a", "set_b").join(label, ["set_a", "set_b"], "left")
+        component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+        kept = F.col("doc_id").eqNullSafe(component).alias("kept")
+        return stored(found.select("doc_id", "n_shingles", component.alias("component_id"), kept, "text_hash"), "near-duplicates")
 
 
 def drop_near_duplicates(documents: DataFrame, size: int = 5, threshold: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that stay when one of each group of near duplicates does; of repeated rows too."""
-    found = near_duplicate_components(documents, size, threshold, doc_id, text).where("kept")
-    key, hashed = free_name(documents, "kept_id"), free_name(documents, "kept_hash")
-    kept = found.select(F.col("doc_id").alias(key), F.col("text_hash").alias(hashed)).distinct()
+    """The documents that stay when one of each group of near duplicates does; of repeated rows too.
+
+    An empty table stays empty. Only rows that may have to go are shuffled.
+    """
+    found = near_duplicate_components(documents, size, threshold, doc_id, text)
+    key, hashed, may_go = (free_name(documents, n) for n in ("row_id", "row_hash", "may_go"))
+    rows = found.groupBy("doc_id", "text_hash").agg(F.bool_or("kept").alias("stays"), F.count("*").alias("n")).where("NOT stays OR n > 1")
     keyed = documents.withColumn(hashed, F.xxhash64(quoted(text))).withColumn(key, quoted(doc_id).cast("long"))
-    same = keyed[hashed].eqNullSafe(kept[hashed]) & keyed[key].eqNullSafe(kept[key])
-    return keyed.join(kept, same, "left_semi").dropDuplicates([hashed, key]).select(*[quoted(c) for c in documents.columns])
+    keyed = keyed.withColumn(may_go, may_have_hash_of(rows, "text_hash", F.col(hashed)))
+    gone = rows.where("NOT stays").select(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias("gone_hash"))
+    same = keyed[hashed].eqNullSafe(gone["gone_hash"]) & keyed[key].eqNullSafe(gone["gone_id"])
+    columns = [quoted(c) for c in documents.columns]
+    rest = keyed.where(F.col(may_go)).join(gone, same, "left_anti").dropDuplicates([hashed, key])
+    return keyed.where(~F.col(may_go)).select(*columns).union(rest.select(*columns))
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
@@ -141,7 +150,7 @@ def _candidates(classes: DataFrame) -> DataFrame:
                 keys = mix(keys ^ (registers[:, :, k] + np.uint64(k << 20)))
             yield pd.DataFrame({"band": keys.ravel().view(np.int64), "node": np.repeat(rows.node.to_numpy(), BANDS)})
 
-    keyed = stored(classes.select("node", "registers").mapInPandas(bands, "band long, node long"), "bands")
+    keyed = classes.select("node", "registers").mapInPandas(bands, "band long, node long")
     shared = keyed.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
     return keyed.join(shared, "band").select("a", F.col("node").alias("b")).distinct()
 
@@ -157,7 +166,7 @@ def _confirmed_links(docs: DataFrame, members: DataFrame, size: int, threshold:
     tasks = int(chars // PART_CHARS * 4 + docs.sparkSession.sparkContext.defaultParallelism)
     parts = F.ceil(2 * F.col("group_chars") / PART_CHARS).cast("int")
     dealt = members.join(total, "group").withColumn("parts", F.greatest(F.lit(1), parts)).withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    texts = docs.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "text")
+    texts = docs.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "text").where(may_have_hash_of(members, "text_hash", F.col("hash")))
     dealt = dealt.join(texts, (F.col("text_hash") == F.col("hash")) & F.col("doc_id").eqNullSafe(F.col("id"))).dropDuplicates(["hash", "id", "node"])
     met = F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(F.least(k, "part").alias("low"), F.greatest(k, "part").alias("high"))))
     units = dealt.select("group", "node", "registers", "text", "parts", met.alias("pair"))

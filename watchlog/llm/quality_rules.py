@@ -1,7 +1,7 @@
 """Quality rules for texts: plain counts, and how much a text reads like trusted text.
 
 Everything is DataFrame functions. The likelihood rule compares two multinomials over
-hashed word n-grams, one of trusted texts and one of the whole corpus: a document's score
+hashed words and pairs of words, one of trusted texts and one of the whole corpus: a document's score
 is the mean log-likelihood ratio of its n-grams.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .columns import free_name, quoted
+from .columns import free_name, others, quoted
 
 BLANK = "\\x20\\x09-\\x0D"
 BLANK_CHARS = " \t\n\x0b\x0c\r"
@@ -21,8 +21,8 @@ BLANK_CHARS = " \t\n\x0b\x0c\r"
 SLOTS = 1 << 18
 #: Occurrences as in the whole corpus that are added to each slot's counts, so that what is seen a few times says little.
 PRIOR_COUNT = 5
-#: Mean log-likelihood ratio from which a document is kept.
-THRESHOLD = -0.14
+#: Log-likelihood ratio per word from which a document is kept.
+THRESHOLD = -0.4
 
 
 def words(text: Column) -> Column:
@@ -30,39 +30,44 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{BLANK}]+"), "")
 
 
-def ngram_slots(word_list: Column, n: int) -> Column:
-    """The slot of each n-gram of a list of words. For n above 1 the list should be a column: it is looked into for every word."""
-    grams = F.slice(word_list, 1, F.greatest(F.size(word_list) - (n - 1), F.lit(0))) if n > 1 else word_list
-    following = lambda w, i: [w, *[F.get(word_list, i + k) for k in range(1, n)]]
-    if n == 1:
-        return F.transform(grams, lambda w: F.pmod(F.xxhash64(w), F.lit(SLOTS)))
-    return F.transform(grams, lambda w, i: F.pmod(F.xxhash64(*following(w, i)), F.lit(SLOTS)))
+def ngram_slots(word_list: Column) -> Column:
+    """For each word of a list, its slot and that of the pair it makes with the next word; null for the last one's."""
+    slot = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(SLOTS)).cast("int")
+    return F.zip_with(word_list, F.slice(word_list, 2, F.greatest(F.size(word_list), F.lit(1))), lambda a, b: F.struct(slot(a).alias("word"), F.when(b.isNotNull(), slot(a, b)).alias("pair")))
 
 
-def fit_likelihood_ratio(documents: DataFrame, trusted: str, text: str = "text", n: int = 1) -> np.ndarray:
-    """Per slot, the log ratio of its count in trusted texts to the count expected from all texts.
+def slot_counts(texts: DataFrame) -> np.ndarray:
+    """How many words and pairs of the column ``text`` fall into each slot, over all rows."""
+    slots = texts.select(F.explode(ngram_slots(words(F.col("text")))).alias("s")).select(F.explode(F.array("s.word", "s.pair")).alias("slot"))
+    found = slots.where("slot IS NOT NULL").groupBy("slot").agg(F.count("*").alias("n")).toArrow()
+    counts = np.zeros(SLOTS)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
-    ``trusted`` names a boolean column. Counts cover every document. A slot's ratio depends
-    on its own counts and the trusted share of all n-grams, not on how many slots there
-    are, and is 0 for a slot never seen. Without trusted text every ratio is 0.
+
+def fit_likelihood_ratio(documents: DataFrame, trusted: list[str], text: str = "text") -> np.ndarray:
+    """Per slot, the log ratio of its count in trusted texts to the count expected from all documents.
+
+    ``trusted`` is a bounded sample of texts known to be good; every document counts for
+    the corpus. A slot's ratio depends on its own counts and on how large the sample is
+    beside the corpus, not on how many slots there are, and is 0 for a slot never seen.
+    Without trusted text every ratio is 0.
     """
-    held = documents.select(F.coalesce(quoted(trusted), F.lit(False)).alias("t"), words(quoted(text)).alias("w"))
-    grams = held.select("t", F.explode(ngram_slots(F.col("w"), n)).alias("slot"))
-    counts = grams.groupBy("slot").agg(F.count_if("t").alias("t"), F.count("*").alias("n")).toArrow()
-    slot, target, raw = (counts[name].to_numpy() for name in ("slot", "t", "n"))
-    ratios = np.zeros(SLOTS)
-    if target.sum():
-        ratios[slot] = np.log((target + PRIOR_COUNT) / (raw * (target.sum() / raw.sum()) + PRIOR_COUNT))
-    return ratios
-
-
-def score_likelihood_ratio(documents: DataFrame, ratios: np.ndarray, text: str = "text", n: int = 1) -> DataFrame:
-    """Documents with ``likelihood_ratio``, the mean over their n-grams; 0 without any. An existing column is replaced."""
+    target = slot_counts(documents.sparkSession.createDataFrame([(t,) for t in trusted], "text string"))
+    if not target.sum():
+        return np.zeros(SLOTS)
+    raw = slot_counts(documents.select(quoted(text).alias("text")))
+    share = target.sum() / max(raw.sum(), 1)
+    return np.log((target + PRIOR_COUNT) / (raw * share + PRIOR_COUNT))
+
+
+def score_likelihood_ratio(documents: DataFrame, ratios: np.ndarray, text: str = "text") -> DataFrame:
+    """Documents with ``likelihood_ratio``, the sum over their words and pairs per word; 0 without words. An existing column is replaced."""
     table = F.from_json(F.lit(json.dumps(ratios.round(4).tolist())), "array<double>")
     word_list, slots = free_name(documents, "word_list"), free_name(documents, "slots")
-    held = documents.withColumn(word_list, words(quoted(text))).withColumn(slots, ngram_slots(F.col(word_list), n))
-    total = F.aggregate(slots, F.lit(0.0), lambda sum_, slot: sum_ + F.get(table, slot.cast("int")))
-    return held.withColumn("likelihood_ratio", total / F.greatest(F.size(slots), F.lit(1))).drop(word_list, slots)
+    held = documents.withColumn(word_list, words(quoted(text))).withColumn(slots, ngram_slots(F.col(word_list)))
+    total = F.aggregate(slots, F.lit(0.0), lambda sum_, s: sum_ + F.get(table, s.word) + F.coalesce(F.get(table, s.pair), F.lit(0.0)))
+    return held.select(*others(documents, ["likelihood_ratio"]), (total / F.greatest(F.size(slots), F.lit(1))).alias("likelihood_ratio"))
 
 
 def count_rules(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -101,4 +106,4 @@ def count_rules(documents: DataFrame, text: str = "text") -> DataFrame:
         "n_dup_lines": F.size(line_list) - F.size(F.array_distinct(line_list)),
         "n_repeat_words": F.col(repeats),
     }
-    return counted.select(*[quoted(c) for c in documents.columns if c not in added], *[c.cast("long").alias(name) for name, c in added.items()])
+    return counted.select(*others(documents, added), *[c.cast("long").alias(name) for name, c in added.items()])

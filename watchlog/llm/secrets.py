@@ -2,8 +2,9 @@
 
 Password-like assignments, cloud access keys and long hex strings are found by pattern.
 Longer base64 and hex candidates count as key material only if they decode to the
-structure they claim: nested DER lengths that add up, length-prefixed SSH key fields, or
-a signed token whose header names an algorithm.
+structure they claim: nested DER lengths that add up to a private key, length-prefixed
+fields of an OpenSSH one, or a signed token whose header names an algorithm. Public keys
+and certificates are no secrets.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from .columns import text_columns
+from .columns import quoted, text_columns
 
 ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
@@ -65,35 +66,48 @@ def is_token_header(part: str) -> bool:
 
 
 def is_key(data: bytes) -> bool:
-    return is_der_key(data) or is_ssh_key(data) or data.startswith(b"openssh-key-v1\0")
+    return is_der_key(data) or is_ssh_key(data)
 
 
 def is_der_key(data: bytes) -> bool:
-    """Whether data is one DER sequence whose members fill it exactly and begin with an integer or a sequence."""
+    """Whether data is one DER sequence that its members fill exactly, built like a private key.
+
+    Private keys begin with a version of one byte, followed by numbers, a sequence or a
+    string of bytes; an encrypted one is a sequence and a string of bytes. Public keys and
+    certificates hold a string of bits instead, or two numbers of which the first is large.
+    """
     outer = _der_member(data, 0)
     if not outer or data[0] != 0x30 or outer[1] != len(data):
         return False
     at, end = outer
-    members = 0
+    members = []
     while at < end:
         member = _der_member(data, at)
-        if not member or member[1] > end or members == 0 and data[at] not in (0x02, 0x30):
+        if not member or member[1] > end:
             return False
+        members.append((data[at], member[1] - member[0]))
         at = member[1]
-        members += 1
-    return members >= 2
+    kinds = [kind for kind, _ in members]
+    if kinds == [0x30, 0x04]:
+        return True
+    return len(members) >= 2 and members[0] == (0x02, 1) and kinds[1] in (0x02, 0x04, 0x30) and 0x03 not in kinds
 
 
 def is_ssh_key(data: bytes) -> bool:
-    """Whether data is a row of length-prefixed fields, the first one naming a key type."""
-    at, fields = 0, []
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at : at + 4], "big")
-        if at + 4 + size > len(data):
-            return False
-        fields.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) >= 2 and re.match(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+$", fields[0]) is not None
+    """Whether data is an OpenSSH private key: cipher, derivation and its options, public keys and one private part, each with its length."""
+    magic = b"openssh-key-v1\0"
+    if not data.startswith(magic):
+        return False
+    at, left = len(magic), 3
+    while left and at + 4 <= len(data):
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+        left -= 1
+    keys = int.from_bytes(data[at : at + 4], "big")
+    at, left = at + 4, left + keys + 1
+    while left and at + 4 <= len(data):
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+        left -= 1
+    return keys > 0 and not left and at == len(data)
 
 
 def scan_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -126,7 +140,7 @@ def redact_secrets(documents: DataFrame, text: str = "text", mark: str = "[remov
     def compute(texts: list) -> dict[str, list]:
         return {text: [redacted(t) for t in texts]}
 
-    return text_columns(documents, text, {text: "string"}, compute).select(*documents.columns)
+    return text_columns(documents, text, {text: "string"}, compute).select(*[quoted(c) for c in documents.columns])
 
 
 def _decoded(part: str) -> bytes:

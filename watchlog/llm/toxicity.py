@@ -14,11 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .columns import quoted, text_columns
+from .columns import text_columns
 from .words import blocks, mix
 
-#: Texts of each kind that a model is fitted on, at most.
-SAMPLE_TEXTS = 4_000
 #: Length in bytes of the sequences, and the number of hash slots that they fall into.
 SEQUENCE_BYTES = 7
 SLOT_BITS = 22
@@ -26,8 +24,8 @@ SLOT_BITS = 22
 FEATURES = 1_000
 #: Occurrences of a sequence that count in a text. A clean text may quote a word once, a toxic one repeats its like.
 OCCURRENCES = 3
-#: Bytes of text scored at once. A longer text is cut into equal pieces and is as toxic as the most toxic of them.
-PIECE_BYTES = 16_000
+#: Texts are scored in windows of this many bytes, each half a window after the last, and are as toxic as the most toxic one.
+WINDOW_BYTES = 16_000
 
 
 @dataclass(frozen=True)
@@ -40,17 +38,15 @@ class ToxicityModel:
         """Scores near 1 for toxic texts; null counts as empty."""
         column = np.full(1 << SLOT_BITS, -1, dtype=np.int32)
         column[self.slots] = np.arange(len(self.slots))
-        sums = [max(piece @ self.weights for piece in _pieces(text, column, len(self.slots))) for block in blocks(texts) for text in block]
+        sums = [max(piece @ self.weights for piece in _windows(text, column, len(self.slots))) for block in blocks(texts) for text in block]
         return (1 / (1 + np.exp(-np.clip(np.array(sums) + self.offset, -30, 30)))).tolist()
 
 
-def fit_toxicity_model(confirmed: DataFrame, unlabelled: DataFrame, prior: float, text: str = "text", sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
+def fit_toxicity_model(toxic: list[str], other: list[str], prior: float) -> ToxicityModel:
     """A model from confirmed toxic texts, unlabelled texts and the share of toxic ones among these.
 
-    At most ``sample_texts`` texts of each kind are used, chosen by a hash of the text.
-    Null and empty texts are ignored. Without texts of both kinds every score is the prior.
+    Without texts of both kinds every score is the prior.
     """
-    toxic, other = (_sample(df, text, sample_texts) for df in (confirmed, unlabelled))
     prior = min(max(prior, 1e-3), 0.999)
     flat = ToxicityModel(np.zeros(0, dtype=np.int64), np.zeros(0), float(np.log(prior / (1 - prior))))
     if not toxic or not other:
@@ -86,11 +82,6 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _sample(df: DataFrame, text: str, most: int) -> list[str]:
-    rows = df.select(quoted(text).alias("text")).where("length(text) > 0")
-    return [r.text for r in rows.orderBy(F.xxhash64("text"), "text").limit(most).collect()]
-
-
 def _slots(text: bytes) -> np.ndarray:
     """The hash slot of the sequence that begins at each byte of a text."""
     padded = b" " + text + b" " * 8
@@ -103,10 +94,11 @@ def _frequencies(text: bytes, column: np.ndarray, features: int) -> np.ndarray:
     return _weighed(column[_slots(text)], len(text), features)
 
 
-def _pieces(text: bytes, column: np.ndarray, features: int) -> list[np.ndarray]:
-    """The frequencies in each piece of a text, so that a long text is not held clean for its length."""
-    n = max(1, -(-len(text) // PIECE_BYTES))
-    return [_weighed(found, len(text) / n, features) for found in np.array_split(column[_slots(text)], n)]
+def _windows(text: bytes, column: np.ndarray, features: int) -> list[np.ndarray]:
+    """The frequencies in each window of a text, so that a long text is not held clean for its length."""
+    found, step = column[_slots(text)], WINDOW_BYTES // 2
+    starts = range(0, max(1, len(text) - step), step)
+    return [_weighed(found[i : i + WINDOW_BYTES], min(WINDOW_BYTES, len(text) - i), features) for i in starts]
 
 
 def _weighed(found: np.ndarray, size: float, features: int) -> np.ndarray:
