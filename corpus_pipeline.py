@@ -2,15 +2,21 @@
 
 Documents of poor quality go, then near duplicates, then documents that hold benchmark
 passages; secrets are cut out of the texts, and the sources are mixed to target weights.
+
+Each stage takes documents with doc_id, text, source and any other columns, and all but
+the last return exactly these. Null and empty texts, repeated rows and empty tables are
+allowed: a text without words counts as neither bad, repeated nor contaminated unless its
+operator says otherwise, of repeated rows one stays, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from watchlog.llm.compression_quality import fit_quality_model, score_quality
+from watchlog.llm.compression_quality import score_quality
 from watchlog.llm.decontamination import find_benchmark_passages
-from watchlog.llm.jobs import cyclic_weights, labelled_documents
+from watchlog.llm.jobs import cyclic_weights, learn_quality
 from watchlog.llm.mixing import mix_sources
 from watchlog.llm.near_duplicates import drop_near_duplicates
 from watchlog.llm.secrets import redact_secrets
@@ -18,10 +24,14 @@ from watchlog.llm.storage import stored
 from watchlog.sources.tables import load_table
 
 
+def rows_and_texts(docs: DataFrame) -> DataFrame:
+    """Whole rows as the column ``row``, out of the way of columns that an operator adds, and their ids and texts."""
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text")
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that compress like text labelled good."""
-    model = fit_quality_model(labelled_documents(spark, tables_dir, docs, 5, 0))
-    return score_quality(docs, model).where("predicted = 1").select(*docs.columns)
+    return score_quality(rows_and_texts(docs), learn_quality(spark, tables_dir, docs)).where("predicted = 1").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,8 +41,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a benchmark passage."""
-    found = find_benchmark_passages(docs, load_table(spark, tables_dir, "benchmark"))
-    return found.where("n_hit = 0").select(*docs.columns)
+    found = find_benchmark_passages(rows_and_texts(docs), load_table(spark, tables_dir, "benchmark"))
+    return found.where("n_hit = 0").select("row.*")
 
 
 def cut_out_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
