@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import local_hour_of, parse_event_time, parse_usage
 from ..functions.properties import extract_audio_language
+from ..functions.hashing import line_hash
 from ..schema import EVENT_FIELDS, EXPECTED_HEADER
 from ..sources.selection import day_folder_date
 
@@ -21,8 +22,14 @@ from ..sources.selection import day_folder_date
 def duplicate_event_lines(events: DataFrame) -> DataFrame:
     """Groups of two or more rows of one file with all seventeen fields equal (nulls equal)."""
     return (
-        events.groupBy("folder", "file_name", *EVENT_FIELDS)
-        .agg(F.min("line_no").alias("first_line"), F.count(F.lit(1)).alias("copies"))
+        events.select("folder", "file_name", "line_no", "userid", "trackingid", line_hash().alias("line"))
+        .groupBy("folder", "file_name", "line")
+        .agg(
+            F.min("line_no").alias("first_line"),
+            F.count(F.lit(1)).alias("copies"),
+            F.any_value("userid").alias("userid"),
+            F.any_value("trackingid").alias("trackingid"),
+        )
         .where(F.col("copies") >= 2)
         .select("folder", "file_name", "first_line", "copies", "userid", "trackingid")
     )
@@ -31,21 +38,18 @@ def duplicate_event_lines(events: DataFrame) -> DataFrame:
 def event_quality_by_file(events: DataFrame, files: DataFrame) -> DataFrame:
     """Per read file (empty ones included): lines and counts of bad fields and repeated lines.
 
-    Rows are first grouped by file and all seventeen fields, so each distinct
-    line is checked once and repeats are counted as ``copies - 1``; the
-    per-file sums follow.  ``files`` lists the read files.
+    Bad fields are flagged where rows are read. Only the flags and a hash of each line go
+    on, grouped by file and hash first, so that repeats are counted as ``copies - 1``.
+    ``files`` lists the read files.
     """
-    by_line = events.groupBy("folder", "file_name", *EVENT_FIELDS).agg(F.count(F.lit(1)).alias("n"))
-    hour = local_hour_of("ts")
-    flags = by_line.select(
-        "folder",
-        "file_name",
-        "n",
-        (F.col("userid").isNull() | F.col("content_type").isNull() | hour.isNull()).alias("dropped"),
-        (F.col("ts").isNotNull() & parse_event_time("ts").isNull()).alias("bad_time"),
-        (F.col("value").isNotNull() & parse_usage("value").isNull()).alias("bad_usage"),
-        F.coalesce(extract_audio_language("additionalproperties") == "", F.lit(True)).alias("no_language"),
-    )
+    flags = {
+        "dropped": F.col("userid").isNull() | F.col("content_type").isNull() | local_hour_of("ts").isNull(),
+        "bad_time": F.col("ts").isNotNull() & parse_event_time("ts").isNull(),
+        "bad_usage": F.col("value").isNotNull() & parse_usage("value").isNull(),
+        "no_language": F.coalesce(extract_audio_language("additionalproperties") == "", F.lit(True)),
+    }
+    rows = events.select("folder", "file_name", line_hash().alias("line"), *[c.alias(name) for name, c in flags.items()])
+    flags = rows.groupBy("folder", "file_name", "line").agg(F.count(F.lit(1)).alias("n"), *[F.any_value(name).alias(name) for name in flags])
 
     def count_of(flag: str):
         return F.sum(F.when(F.col(flag), F.col("n")).otherwise(F.lit(0))).cast("long").alias(flag)

@@ -12,7 +12,7 @@ from ..operators.clean import clean_events
 from ..schema import SOURCE_KEY
 from ..sources.selection import range_day_folders
 from ..sources.tables import EVENTS_TABLE, load_listing, load_read_set, load_table
-from . import audience, redeliveries
+from . import audience, recommendations, redeliveries
 from .table_jobs import DEFAULT_END, DEFAULT_START, viewing_profile_job
 
 
@@ -69,3 +69,28 @@ def pair_language_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame
     events = load_table(spark, tables_dir, EVENTS_TABLE).where(F.col("folder").isin(range_day_folders(DEFAULT_START, DEFAULT_END)))
     clean = clean_events(events.join(copies, ["folder", "file_name"]), keep=(*SOURCE_KEY, "since", "until"))
     return redeliveries.pair_language_changes(clean)
+
+
+LEARNED_UNTIL = dt.date(2024, 3, 21)
+
+
+def _viewers(spark: SparkSession, tables_dir: str, start: dt.date, end: dt.date) -> DataFrame:
+    return profile_of_titles(spark, tables_dir, start, end).select("user_id", "content_id")
+
+
+def recommended_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten titles for each user that they are likely to watch next, learned from three weeks."""
+    viewers = _viewers(spark, tables_dir, DEFAULT_START, LEARNED_UNTIL)
+    return recommendations.recommend_titles(viewers, recommendations.title_affinities(viewers))
+
+
+def recommendation_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many titles that users took up in the following week were recommended, beside what the most-watched titles find."""
+    viewers = _viewers(spark, tables_dir, DEFAULT_START, LEARNED_UNTIL)
+    later = _viewers(spark, tables_dir, LEARNED_UNTIL + dt.timedelta(days=1), DEFAULT_END)
+    affinities = recommendations.title_affinities(viewers)
+    judged = [
+        recommendations.new_pairs_found(recommendations.recommend_titles(viewers, model), viewers, later).select(F.lit(name).alias("recommended_by"), "new_pairs", "found")
+        for name, model in (("learned preference", affinities), ("most watched", affinities.limit(0)))
+    ]
+    return judged[0].union(judged[1])

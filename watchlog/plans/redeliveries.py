@@ -7,21 +7,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.hashing import line_hash
 from ..functions.parsing import parse_usage
 from ..operators.language import peak_order
-from ..schema import EVENT_FIELDS, SOURCE_KEY
+from ..schema import SOURCE_KEY
 from ..sources.selection import select_event_files
 
 
-def line_hash(fields=EVENT_FIELDS) -> Column:
-    """128 bits that tell lines apart by all their fields; nulls count as values of their own.
-
-    Spark's hash skips nulls, so which fields are null is hashed too.
-    """
-    nulls = F.concat(*[F.when(F.col(f).isNull(), F.lit("0")).otherwise(F.lit("1")) for f in fields])
-    return F.struct(F.xxhash64(nulls, *fields).alias("a"), F.xxhash64(F.lit(1), *fields, nulls).alias("b"))
-
-
 def redelivery_changes(events: DataFrame, files: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """For each copy of a file that a later delivery replaced: lines kept, lost and added, and usage before and after.
 
