@@ -16,6 +16,8 @@ from .words import blocks, mix, words_of
 
 #: Picks in a fingerprint. The likeness of two has a standard error of at most 0.5 / sqrt(SAMPLES).
 SAMPLES = 64
+#: Bytes of text read at once. The more texts share their words' hashes, the less is computed.
+BLOCK_BYTES = 8_000_000
 #: Letters that write one pick.
 DIGITS = 4
 
@@ -24,7 +26,7 @@ def fingerprints(texts: list[str | None]) -> list[str]:
     """The fingerprint of each text, "" for one without words. Case of A-Z doesn't matter, and a text that repeats is read once."""
     distinct = list(dict.fromkeys(t or "" for t in texts))
     found: list[str] = []
-    for block in blocks(distinct):
+    for block in blocks(distinct, BLOCK_BYTES):
         words = words_of(block)
         # Words of each text with their counts, text after text.
         order = np.lexsort((words.hashes, words.text))
