@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from ..functions.parsing import parse_event_time
 from ..operators.clean import clean_events
 from ..schema import SOURCE_KEY
+from ..session import fresh_work_dir
 from ..sources.selection import range_day_folders
 from ..sources.tables import EVENTS_TABLE, load_listing, load_read_set, load_table
-from . import audience, recommendations, redeliveries
+from . import audience, erasure, recommendations, redeliveries, returns
 from .table_jobs import DEFAULT_END, DEFAULT_START, viewing_profile_job
 
 
@@ -94,3 +95,26 @@ def recommendation_quality_job(spark: SparkSession, tables_dir: str) -> DataFram
         for name, model in (("learned preference", affinities), ("most watched", affinities.limit(0)))
     ]
     return judged[0].union(judged[1])
+
+
+def _dated_events(spark: SparkSession, tables_dir: str, start: dt.date, end: dt.date) -> DataFrame:
+    return clean_events(load_read_set(spark, tables_dir, start, end), keep=("folder_date",), language=False).select("user_id", "folder_date")
+
+
+def viewer_return_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each viewer's chance to watch again in the week after the three weeks learned from."""
+    return returns.forecast_returns(_dated_events(spark, tables_dir, DEFAULT_START, LEARNED_UNTIL), LEARNED_UNTIL)
+
+
+def return_forecast_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The error of the return forecast in the following week, beside that of one constant chance for all."""
+    later = _dated_events(spark, tables_dir, LEARNED_UNTIL + dt.timedelta(days=1), DEFAULT_END)
+    return returns.forecast_error(viewer_return_forecast_job(spark, tables_dir), later)
+
+
+ACTIVE_SINCE = dt.date(2024, 3, 22)
+
+
+def erase_inactive_viewers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines kept and erased per file copy when viewers not seen since the cut-off date are erased."""
+    return erasure.erase_inactive_viewers(load_table(spark, tables_dir, EVENTS_TABLE), ACTIVE_SINCE, fresh_work_dir(spark, "erasure"))
