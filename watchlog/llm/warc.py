@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .columns import quoted
@@ -57,16 +57,34 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) ->
     """The response and revisit records of all archives in a folder.
 
     ``payload`` is null for revisits; ``payload_bytes`` and ``payload_digest`` are those
-    of the full payload for both.
+    of the full payload for both.  A record that the end of its file cuts off has the type
+    ``truncated``, no payload, and ``payload_bytes`` counts what is left of it.  Archives
+    inside payloads are not read.  A folder with empty files only gives an empty table.
     """
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length")
-    ranges = files.select("path", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes).cast("long"))
+    ranges = files.select("path", "length", F.explode(starts).alias("start")).withColumn("end", F.col("start") + range_bytes)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+
+    def overruns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            past = [max((after for _, after, _ in members_in_range(*r)), default=0) for r in zip(rows.path, rows.start, rows.end, strict=True)]
+            yield pd.DataFrame({"path": rows.path, "start": rows.start, "past": past})
+
+    # A range may begin inside a record whose payload holds records of its own, so each begins past what earlier ones own.
+    inner = ranges.where(F.col("end") < F.col("length")).repartition(tasks, "path", "start")
+    past = inner.mapInPandas(overruns, "path string, start long, past long")
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.greatest("start", F.coalesce(F.max("past").over(earlier), F.lit(0)))
+    ranges = ranges.join(past, ["path", "start"], "left").select("path", begin.alias("begin"), "end").where("begin < end")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for file, start in zip(rows.path, rows.start, strict=True):
+            for place in zip(rows.path, rows.begin, rows.end, strict=True):
                 held, size = [], 0
-                for record in records_in_range(file, int(start), int(start) + range_bytes):
+                for content, _, whole in members_in_range(*place):
+                    if (record := _parsed(content, whole)) is None:
+                        continue
                     held.append(record)
                     size += len(record[-1] or b"")
                     if size > 4_000_000 or len(held) >= 5_000:
@@ -76,48 +94,48 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) ->
                     yield pd.DataFrame(held, columns=names)
 
     names = [part.split()[0] for part in RECORDS.split(", ")]
-    return ranges.repartition(2 * spark.sparkContext.defaultParallelism, "path", "start").mapInPandas(read, RECORDS)
+    return ranges.repartition(tasks, "path", "begin").mapInPandas(read, RECORDS)
 
 
-def records_in_range(file: str, start: int, end: int) -> Iterator[tuple]:
-    """The records that start in a byte range of a file that pyarrow can open."""
+def members_in_range(file: str, start: int, end: int) -> Iterator[tuple[bytes, int, bool]]:
+    """The records that start in a byte range of a file that pyarrow can open: content, the place after it, and whether it is whole."""
     from pyarrow.fs import FileSystem
 
     system, name = FileSystem.from_uri(re.sub(r"^file:/+", "file:///", file))
+    start, end = int(start), int(end)
     with system.open_input_file(name) as source:
         source.seek(start)
         data = source.read(end - start + HEADER_BYTES)
         at = data.find(MAGIC)
         while 0 <= at < end - start:
-            content, after = _decoded(source, data, start, at)
+            content, after, whole = _decoded(source, data, start, at)
             if content is None:
                 at = data.find(MAGIC, at + 1)
                 continue
-            if (record := _parsed(content)) is not None:
-                yield record
+            yield content, start + after, whole
             at = data.find(MAGIC, after)
 
 
-def _decoded(source, data: bytes, start: int, at: int) -> tuple[bytes | None, int]:
-    """The content of the member at a place if it is a WARC record, and the place after it."""
+def _decoded(source, data: bytes, start: int, at: int) -> tuple[bytes | None, int, bool]:
+    """The content of the member at a place if it is a WARC record, the place after it, and whether the file holds all of it."""
     inflate = zlib.decompressobj(31)
     try:
         parts = [inflate.decompress(memoryview(data)[at : at + HEADER_BYTES], 64)]
         if not parts[0].startswith(b"WARC/"):
-            return None, at
+            return None, at, False
         used = min(len(data), at + HEADER_BYTES)
         parts.append(inflate.decompress(inflate.unconsumed_tail))
         source.seek(start + used)
         while not inflate.eof:
             more = data[used : used + 1_000_000] or source.read(1_000_000)
             if not more:
-                return None, at
+                break
             used += len(more)
             source.seek(start + used)
             parts.append(inflate.decompress(more))
     except zlib.error:
-        return None, at
-    return b"".join(parts), used - len(inflate.unused_data)
+        return None, at, False
+    return b"".join(parts), used - len(inflate.unused_data), inflate.eof
 
 
 def _fields(lines: bytes) -> dict[str, str]:
@@ -125,15 +143,16 @@ def _fields(lines: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
-def _parsed(content: bytes) -> tuple | None:
+def _parsed(content: bytes, whole: bool) -> tuple | None:
     head, _, block = content.partition(b"\r\n\r\n")
     fields = _fields(head)
     kind = fields.get("warc-type")
     if kind not in ("response", "revisit"):
         return None
-    block = block[: int(fields["content-length"])]
+    block = block[: int(fields.get("content-length", 0))]
     http, _, payload = block.partition(b"\r\n\r\n")
-    size = int(_fields(http).get("content-length", len(payload)))
+    size = int(_fields(http).get("content-length", len(payload))) if whole else len(payload)
+    kind = kind if whole else "truncated"
     digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
     refers_to = _from_urn(fields.get("warc-refers-to"))
     return _from_urn(fields.get("warc-record-id")), kind, fields.get("warc-target-uri"), refers_to, digest, size, payload if kind == "response" else None
