@@ -71,6 +71,18 @@ def test_also_watched(spark, tables, monkeypatch):
     assert rows_of(audience_jobs.also_watched_titles_job(spark, tables)) == want
 
 
+def test_a_user_with_very_many_titles_lists_no_pairs(spark):
+    # Made-up viewers: one who watched 3,000 titles, and pairs of titles watched by another one each.
+    avid = spark.range(3000).selectExpr("'avid' AS user_id", "format_string('c%04d', id) AS content_id")
+    others = spark.range(3000).selectExpr("format_string('u%d', id DIV 2) AS user_id", "format_string('c%04d', id) AS content_id")
+    viewers = avid.union(others.where("content_id < 'c2000'"))
+    assert audience.title_overlaps(viewers, 10).count() < 3000 * 12
+    found = audience.also_watched_titles(viewers).where("content_id IN ('c0100', 'c2500')").orderBy("content_id", "rank").collect()
+    alone = [f"c{i}" for i in range(2000, 2010)]
+    assert [r.related_content_id for r in found] == ["c0101", *alone[:9], *alone]
+    assert [(r.common_viewers, r.similarity) for r in found[:2]] == [(2, 1.0), (1, 0.5)]
+
+
 def test_retention_and_active_viewers(spark, tables, plays):
     days = defaultdict(set)
     for p in plays:

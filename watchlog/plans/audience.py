@@ -16,8 +16,8 @@ from ..functions.parsing import shift_to_local_time
 
 EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 MINUTE, HOUR = 60_000_000, 3_600_000_000
-#: Titles of one user that are paired at a time; a user with more is dealt over several tasks.
-TITLES_AT_ONCE = 200
+#: Titles of one user that are paired one by one; the pairs of a user with more are not listed.
+TITLES_AT_ONCE = 1000
 DAY_MINUTES = 1440
 
 
@@ -62,31 +62,62 @@ def viewing_sessions(clean: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
-def title_overlaps(viewers: DataFrame) -> DataFrame:
-    """For each two titles ``a < b`` with a common viewer: ``common``, and the viewers of each, ``viewers_a`` and ``viewers_b``.
+def _pair(x: Column, y: Column, both: Column, one: int) -> list[Column]:
+    """Two titles as ``a < b`` with the viewers of each, the common ones with very many titles, and ``one`` further."""
+    first = x["content_id"] < y["content_id"]
+    side = lambda field, yes, no: F.when(first, yes[field]).otherwise(no[field])
+    return [
+        side("content_id", x, y).alias("a"),
+        side("content_id", y, x).alias("b"),
+        side("n", x, y).alias("viewers_a"),
+        side("n", y, x).alias("viewers_b"),
+        both.alias("both"),
+        F.lit(one).alias("one"),
+    ]
 
-    ``viewers`` has one row per user and title.  A user's titles are dealt into parts
-    of about ``TITLES_AT_ONCE``, and every two parts meet as a row of their own.
+
+def title_overlaps(viewers: DataFrame, most: int) -> DataFrame:
+    """Titles ``a < b`` with common viewers: how many, ``common``, and the viewers of each, ``viewers_a`` and ``viewers_b``.
+
+    ``viewers`` has one row per user and title.  Every pair is there that is among the
+    ``most`` best of one of its titles, by any measure that rises with the common viewers
+    and falls with those of the other title, equals in order of their titles.
+
+    The titles of most users are paired one by one.  The pairs of a user with more than
+    ``TITLES_AT_ONCE`` would grow with the square of these.  Such users count in every
+    pair, but list none: among the titles that share equally many of them with a given
+    one, only those with the fewest viewers can be among its best.
     """
-    own = viewers.groupBy("user_id").agg(F.count("*").alias("titles"), F.ceil(F.count("*") / TITLES_AT_ONCE).cast("int").alias("parts"))
-    dealt = viewers.join(own.where("titles > 1"), "user_id").withColumn("part", F.pmod(F.xxhash64("content_id"), F.col("parts")).cast("int"))
-    meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(F.least(k, "part").alias("low"), F.greatest(k, "part").alias("high")))
-    met = dealt.select("user_id", "content_id", "part", F.explode(meets).alias("pair"))
-    of = lambda side: F.collect_list(F.when(F.col("part") == F.col(f"pair.{side}"), F.col("content_id")))
-    lists = met.groupBy("user_id", "pair").agg(of("low").alias("low"), of("high").alias("high"))
-    pairs = lists.select("pair", F.explode("low").alias("x"), "high").select("pair", "x", F.explode("high").alias("y"))
-    # Within one part each two titles meet twice, in both orders.
-    pairs = pairs.where("x < y OR (x > y AND pair.low != pair.high)").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-    common = pairs.groupBy("a", "b").agg(F.count("*").alias("common"))
-    sizes = viewers.groupBy("content_id").agg(F.count("*").alias("n"))
-    for side in ("a", "b"):
-        common = common.join(sizes.select(F.col("content_id").alias(side), F.col("n").alias(f"viewers_{side}")), side)
-    return common
+    users = viewers.groupBy("user_id").agg(F.count("*").alias("titles"))
+    told = viewers.join(users.where("titles > 1"), "user_id")
+    avid = F.col("titles") > TITLES_AT_ONCE
+    held = told.where(avid).groupBy("content_id").agg(F.array_sort(F.collect_list(F.xxhash64("user_id"))).alias("held"))
+    titles = viewers.groupBy("content_id").agg(F.count("*").alias("n")).join(held, "content_id", "left")
+    titles = titles.withColumn("held", F.coalesce("held", F.array().cast("array<bigint>")))
+
+    lists = told.where(~avid).join(titles, "content_id").groupBy("user_id").agg(F.collect_list(F.struct("content_id", "n", "held")).alias("own"))
+    pairs = lists.select(F.explode("own").alias("x"), "own").select("x", F.explode("own").alias("y")).where("x.content_id < y.content_id")
+    listed = pairs.select(*_pair(F.col("x"), F.col("y"), F.size(F.array_intersect("x.held", "y.held")), 1))
+
+    # Titles with the same avid viewers stand for each other, those with the fewest viewers first.
+    shared = titles.where("size(held) > 0")
+    fewest = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy("n", "content_id")) <= most + 1
+    first = shared.withColumn("first", fewest("held")).where("first").drop("first")
+    sets = shared.select("held").distinct().select("held", F.explode("held").alias("user"))
+    met = sets.join(sets.select(F.col("held").alias("other"), "user"), "user").groupBy("held", "other").agg(F.count("*").cast("int").alias("both"))
+    best = met.join(first.withColumnRenamed("held", "other"), "other").withColumn("first", fewest("held", "both")).where("first")
+    best = best.select("held", "both", F.struct("content_id", "n").alias("y"))
+    implied = shared.select("held", F.struct("content_id", "n").alias("x")).join(best, "held").where("x.content_id != y.content_id")
+    implied = implied.select(*_pair(F.col("x"), F.col("y"), F.col("both"), 0))
+
+    keys = ("a", "b", "viewers_a", "viewers_b", "both")
+    counted = listed.union(implied).groupBy(*keys).agg(F.sum("one").alias("one"))
+    return counted.select("a", "b", (F.col("one") + F.col("both")).alias("common"), "viewers_a", "viewers_b")
 
 
 def also_watched_titles(viewers: DataFrame, most: int = 10) -> DataFrame:
     """For each title the ``most`` others whose audience is most similar to its own: common viewers over those of either."""
-    overlaps = title_overlaps(viewers).withColumn("similarity", F.col("common") / (F.col("viewers_a") + F.col("viewers_b") - F.col("common")))
+    overlaps = title_overlaps(viewers, most).withColumn("similarity", F.col("common") / (F.col("viewers_a") + F.col("viewers_b") - F.col("common")))
     both = F.array(*[F.struct(F.col(x).alias("content_id"), F.col(y).alias("related_content_id")) for x, y in (("a", "b"), ("b", "a"))])
     related = overlaps.select(F.inline(both), F.col("common").alias("common_viewers"), "similarity")
     best_first = Window.partitionBy("content_id").orderBy(F.desc("similarity"), "related_content_id")
