@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from watchlog.plans import audience, audience_jobs, redeliveries, table_jobs
+from watchlog.plans import audience, audience_jobs, recommendations, redeliveries, table_jobs
 from watchlog.schema import EVENT_FIELDS
 from watchlog.sources.tables import load_table
 
@@ -167,3 +168,33 @@ def test_language_changes_equal_those_between_profiles(spark, tables):
         want += Counter((day, *pair, old[pair], new[pair]) for pair in old.keys() & new.keys() if old[pair] != new[pair])
     found = audience_jobs.pair_language_changes_job(spark, tables).where(F.col("folder_date").isin(days[1:]))
     assert rows_of(found) == want
+
+
+def test_recommended_titles(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(audience, "TITLES_AT_ONCE", 12)
+    monkeypatch.setattr(recommendations, "NEIGHBOURS", 5)
+    viewers = audience_jobs._viewers(spark, f"{data_dir}/sf0.01", dt.date(2024, 3, 1), dt.date(2024, 3, 21))
+    own, titles = defaultdict(set), defaultdict(set)
+    for r in viewers.collect():
+        own[r.user_id].add(r.content_id)
+        titles[r.content_id].add(r.user_id)
+    lifts = defaultdict(list)
+    for a, b in combinations(titles, 2):
+        common, expected = len(titles[a] & titles[b]), len(titles[a]) * len(titles[b]) / len(own)
+        if common and (lift := math.log((common + 10) / (expected + 10))) > 0:
+            lifts[a].append((-lift, b))
+            lifts[b].append((-lift, a))
+    best = {a: sorted(found)[:5] for a, found in lifts.items()}
+    want = {}
+    for user, seen in own.items():
+        said = Counter({t: 0 for t in titles})
+        for a in seen:
+            for lift, b in best.get(a, []):
+                said[b] -= lift
+        scores = [math.log(len(titles[t])) + said[t] / math.sqrt(len(seen)) for t in titles if t not in seen]
+        want[user] = [round(s, 9) for s in sorted(scores, reverse=True)[:10]]
+    found = defaultdict(list)
+    for r in recommendations.recommend_titles(viewers, recommendations.title_affinities(viewers)).orderBy("user_id", "rank").collect():
+        assert r.content_id not in own[r.user_id] and r["rank"] == len(found[r.user_id]) + 1
+        found[r.user_id].append(round(r.score, 9))
+    assert found == want

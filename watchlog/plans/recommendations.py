@@ -40,14 +40,24 @@ def recommend_titles(viewers: DataFrame, affinities: DataFrame, most: int = 10)
     by_viewers = Window.orderBy(F.desc("n"), "content_id")
     titles = viewers.groupBy("content_id").agg(F.count("*").alias("n")).withColumn("place", F.row_number().over(by_viewers))
     users = viewers.groupBy("user_id").agg(F.count("*").alias("watched"))
-    popular = users.select("user_id", F.explode(F.sequence(F.lit(1), (F.col("watched") + most).cast("int"))).alias("place"))
-    popular = popular.join(titles.select("place", "content_id"), "place").select("user_id", "content_id", F.lit(0.0).alias("lift"))
-    spoken_for = viewers.join(affinities, "content_id").select("user_id", F.col("related_content_id").alias("content_id"), "lift")
-    candidates = popular.union(spoken_for).groupBy("user_id", "content_id").agg(F.sum("lift").alias("lift"))
-    fresh = candidates.join(viewers, ["user_id", "content_id"], "left_anti").join(users, "user_id").join(titles, "content_id")
+    popular = users.select("user_id", "watched", F.explode(F.sequence(F.lit(1), (F.col("watched") + most).cast("int"))).alias("place"))
+    popular = popular.join(titles, "place").select("user_id", "watched", F.array("place").alias("place"), F.array("n").alias("n"), F.array(F.lit(0.0)).alias("lift"))
+
+    # What each title says stays one row per viewer until all rows of a user are together.
+    related = affinities.join(titles.withColumnRenamed("content_id", "related_content_id"), "related_content_id")
+    related = related.groupBy("content_id").agg(F.collect_list(F.struct("place", "n", "lift")).alias("related"))
+    says = titles.join(related, "content_id", "left").withColumn("related", F.coalesce("related", F.array()))
+    # A watched title speaks against itself without limit.
+    itself = {"place": F.col("place"), "n": F.col("n"), "lift": F.lit(float("-inf"))}
+    says = says.select("content_id", *[F.array_append(F.col("related")[c], own).alias(c) for c, own in itself.items()])
+    spoken_for = viewers.join(users, "user_id").join(says, "content_id").select("user_id", "watched", "place", "n", "lift")
+
+    heard = popular.union(spoken_for).repartition("user_id").select("user_id", "watched", F.inline(F.arrays_zip("place", "n", "lift")))
+    fresh = heard.groupBy("user_id", "watched", "place", "n").agg(F.sum("lift").alias("lift")).where(F.col("lift") > float("-inf"))
     scored = fresh.withColumn("score", F.log("n") + F.col("lift") / F.sqrt("watched"))
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "content_id")
-    return scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= most).select("user_id", "rank", "content_id", "score")
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "place")
+    ranked = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= most).select("user_id", "rank", "place", "score")
+    return ranked.join(titles.select("place", "content_id"), "place").select("user_id", "rank", "content_id", "score")
 
 
 def new_pairs_found(recommended: DataFrame, viewers: DataFrame, later: DataFrame) -> DataFrame:
