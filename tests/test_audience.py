@@ -198,3 +198,13 @@ def test_recommended_titles(spark, data_dir, monkeypatch):
         assert r.content_id not in own[r.user_id] and r["rank"] == len(found[r.user_id]) + 1
         found[r.user_id].append(round(r.score, 9))
     assert found == want
+
+
+def test_new_pairs_of_an_avid_viewer_are_judged(spark, monkeypatch):
+    monkeypatch.setattr(audience, "TITLES_AT_ONCE", 2)
+    # Made-up viewers: u1 takes up c4 later, u9 and c9 are not known, and u2 has seen c1 before.
+    frame = lambda *rows: spark.createDataFrame([r.split() for r in rows], "user_id string, content_id string")
+    viewers = frame("u1 c1", "u1 c2", "u1 c3", "u2 c1", "u2 c4", "u3 c4")
+    recommended = recommendations.recommend_titles(viewers, recommendations.title_affinities(viewers))
+    later = frame("u1 c4", "u9 c1", "u3 c9", "u2 c1", "u3 c2")
+    assert tuple(recommendations.new_pairs_found(recommended, viewers, later).first()) == (2, 2)
